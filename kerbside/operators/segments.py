@@ -100,13 +100,24 @@ def upsert_segments(segments: DataFrame) -> DataFrame:
     file, then to a readable one.  ``max_by`` is a partial aggregate, so a name
     delivered many times is reduced on the map side.
     """
-    cols = ["segment_name", "recording_id", "n_frames", "size_bytes", "uploaded_at"]
     order = F.struct("uploaded_at", "size_bytes", F.col("n_frames").isNotNull(), "n_frames", "recording_id")
     return (segments.groupBy("segment_name")
-            .agg(F.max_by(F.struct(*cols), order).alias("r"))
+            .agg(F.max_by(F.struct(*segments.columns), order).alias("r"))
             .select("r.*"))
 
 
+def current_positioned_segments(segments: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Current segments with their positions and frame ranges.
+
+    The name is parsed before the per-name reduction, so the position flags
+    are opaque fields of the aggregate.  Filtering on them then stays on the
+    segments side of a join; a filter on an expression of ``segment_name``
+    itself would be copied by the optimizer onto every detection row through
+    the join key, running the regular expression once per detection.
+    """
+    return upsert_segments(with_positions(segments, cfg))
+
+
 def segment_positions(segments: DataFrame) -> DataFrame:
     """Each distinct segment name with its position read from the name."""
     names = segments.select("segment_name").distinct()
@@ -118,6 +129,8 @@ def segment_positions(segments: DataFrame) -> DataFrame:
 
 def with_positions(current: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the position, ``start_s`` and frame range of each segment row."""
+    if "has_position" in current.columns:
+        return current
     p = nm.positions(F.col("segment_name"))
     start = (F.lit(cfg.outer_segment_s).cast("long") * (p["outer_no"].cast("long") - 1)
              + F.lit(cfg.inner_segment_s).cast("long") * (p["inner_no"].cast("long") - 1))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
-from kerbside.session import checkpoint_dir
+from kerbside.session import checkpoint_dir, ship_package
 
 REC = "recording_id"
 
@@ -271,6 +271,7 @@ def segment_fragments(linked: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) ->
     the ``det_idx`` the tail links to in the next segment, if any.
     """
     in_zone_fn = zone_test(cfg)
+    ship_package(linked.sparkSession)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _fragment_summaries(pdf, in_zone_fn)
@@ -282,6 +283,7 @@ def segment_fragments(linked: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) ->
 
 def segment_fragment_points(linked: DataFrame) -> DataFrame:
     """Every fragment's points in order: ``local_no`` 1 is the head."""
+    ship_package(linked.sparkSession)
     return (linked.select(*_FRAGMENT_INPUT)
             .groupBy(REC, "segment_name")
             .applyInPandas(_fragment_points, schema=FRAGMENT_POINT_SCHEMA))

@@ -47,7 +47,7 @@ class TrackingPipeline:
 
     @cached_property
     def current_segments(self) -> DataFrame:
-        return sg.upsert_segments(self.segments)
+        return sg.current_positioned_segments(self.segments, self.cfg)
 
     @cached_property
     def readable(self) -> DataFrame:

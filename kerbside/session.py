@@ -53,3 +53,33 @@ def store_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the store root for one run of a job."""
     return f"{store_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``kerbside`` importable in Python workers.
+
+    Pandas functions are pickled by reference to their module, so workers
+    must import the package.  When it is not installed on the executors, a
+    zip of its sources is added to the session once.
+    """
+    import os
+    import zipfile
+
+    import kerbside
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(kerbside.__file__)))
+    target = os.path.join(tempfile.mkdtemp(prefix="kerbside-pkg-"), "kerbside.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for dirpath, _, files in os.walk(os.path.join(root, "kerbside")):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
