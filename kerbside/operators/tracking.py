@@ -40,13 +40,19 @@ REC = "recording_id"
 # Links
 # --------------------------------------------------------------------------
 
-def link_points(points: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Nearest point of the next frame, strictly within the link radius.
+def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG,
+                 segments: str | None = None) -> DataFrame:
+    """For each source point, the nearest target of the next frame.
 
+    ``src``: recording, ``src_frame``, ``src_idx``, ``sx``, ``sy``;
+    ``dst``: recording, ``frame``, ``next_det_idx``, ``tx``, ``ty``.
     Targets sit in square cells twice the radius wide; a source probes only
     the cells its radius square overlaps (one to four), so candidate pairs
     stay local even in a crowded frame and the join never enumerates all
-    pairs of two frames.  Ties go to the smaller ``det_idx``.
+    pairs of two frames.  Only pairs strictly inside the radius count, and
+    ties go to the smaller ``det_idx``.  With ``segments`` set to ``"same"``
+    or ``"other"`` (both sides then carry ``segment_name``), only targets of
+    the source's own segment, or only of other segments, are candidates.
     """
     r = cfg.link_radius_px
     cell = 2 * r
@@ -55,22 +61,69 @@ def link_points(points: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataF
     def cells(c):
         return F.sequence(F.floor((F.col(c) - reach) / cell), F.floor((F.col(c) + reach) / cell))
 
-    src = (points.select(REC, F.col("frame").alias("src_frame"), F.col("det_idx").alias("src_idx"),
-                         F.col("cx").alias("sx"), F.col("cy").alias("sy"),
-                         (F.col("frame") + 1).alias("frame"),
-                         F.explode(cells("cx")).alias("gx"), F.col("cy"))
-           .select("*", F.explode(cells("cy")).alias("gy")).drop("cy"))
-    dst = points.select(REC, "frame", F.col("det_idx").alias("next_det_idx"),
-                        F.col("cx").alias("tx"), F.col("cy").alias("ty"),
-                        F.floor(F.col("cx") / cell).alias("gx"), F.floor(F.col("cy") / cell).alias("gy"))
+    seg = [F.col("segment_name").alias("src_seg")] if segments else []
+    probes = (src.select(REC, "src_frame", "src_idx", "sx", "sy", (F.col("src_frame") + 1).alias("frame"),
+                         *seg, F.explode(cells("sx")).alias("gx"))
+              .select("*", F.explode(cells("sy")).alias("gy")))
+    tseg = [F.col("segment_name").alias("dst_seg")] if segments else []
+    targets = dst.select(REC, "frame", "next_det_idx", "tx", "ty", *tseg,
+                         F.floor(F.col("tx") / cell).alias("gx"), F.floor(F.col("ty") / cell).alias("gy"))
+    keys = [REC, "frame", "gx", "gy"]
+    if segments == "same":
+        targets = targets.withColumnRenamed("dst_seg", "src_seg")
+        keys = keys + ["src_seg"]
+    pairs = probes.join(targets, keys)
+    if segments == "other":
+        pairs = pairs.filter(F.col("src_seg") != F.col("dst_seg"))
     dx = F.col("tx") - F.col("sx")
     dy = F.col("ty") - F.col("sy")
-    pairs = (src.join(dst, [REC, "frame", "gx", "gy"])
-             .select(REC, "src_frame", "src_idx", "next_det_idx", (dx * dx + dy * dy).alias("dist2"))
+    pairs = (pairs.select(REC, "src_frame", "src_idx", "next_det_idx", (dx * dx + dy * dy).alias("dist2"))
              .filter(F.col("dist2") < r * r))
     best = pairs.groupBy(REC, "src_frame", "src_idx").agg(F.min(F.struct("dist2", "next_det_idx")).alias("b"))
-    return best.select(REC, F.col("src_frame").alias("frame"), F.col("src_idx").alias("det_idx"),
-                       F.col("b.next_det_idx").alias("next_det_idx"), F.col("b.dist2").cast("int").alias("dist2"))
+    return best.select(REC, "src_frame", "src_idx", F.col("b.next_det_idx").alias("next_det_idx"),
+                       F.col("b.dist2").cast("int").alias("dist2"))
+
+
+def link_points(points: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG,
+                within_segments: bool = False) -> DataFrame:
+    """Link each point to the nearest point of the next frame of its recording.
+
+    With ``within_segments`` only points of the same segment link, so each
+    segment can be tracked on its own and joined to its neighbours later
+    through ``boundary_links``.
+    """
+    src = points.select(REC, "segment_name", F.col("frame").alias("src_frame"),
+                        F.col("det_idx").alias("src_idx"), F.col("cx").alias("sx"), F.col("cy").alias("sy"))
+    dst = points.select(REC, "segment_name", "frame", F.col("det_idx").alias("next_det_idx"),
+                        F.col("cx").alias("tx"), F.col("cy").alias("ty"))
+    return (nearest_next(src, dst, cfg, segments="same" if within_segments else None)
+            .select(REC, F.col("src_frame").alias("frame"), F.col("src_idx").alias("det_idx"),
+                    "next_det_idx", "dist2"))
+
+
+def boundary_links(fragments: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Links from fragment tails to fragment heads of another segment in the
+    next frame.  Segments cover disjoint frame ranges, so the points of a
+    segment's next frame in another segment are that segment's first-frame
+    points, all of which head fragments: the heads are all the candidates."""
+    src = fragments.select(REC, "segment_name", F.col("tail_frame").alias("src_frame"),
+                           F.col("tail_idx").alias("src_idx"), F.col("tail_cx").alias("sx"),
+                           F.col("tail_cy").alias("sy"))
+    dst = fragments.select(REC, "segment_name", F.col("head_frame").alias("frame"),
+                           F.col("head_idx").alias("next_det_idx"), F.col("head_cx").alias("tx"),
+                           F.col("head_cy").alias("ty"))
+    return nearest_next(src, dst, cfg, segments="other").select(
+        REC, F.col("src_frame").alias("tail_frame"), F.col("src_idx").alias("tail_idx"),
+        F.col("next_det_idx").alias("next_idx"))
+
+
+def with_boundary_links(fragments: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fragments computed segment by segment, with the tail's link into the
+    next segment filled in from ``boundary_links``."""
+    links = boundary_links(fragments, cfg)
+    return (fragments.drop("next_idx")
+            .join(links, [REC, "tail_frame", "tail_idx"], "left")
+            .select(*FRAGMENT_SCHEMA.fieldNames()))
 
 
 def linked_points(points: DataFrame, links: DataFrame) -> DataFrame:

@@ -113,3 +113,32 @@ def read_passages_jdbc(spark: SparkSession, url: str, table: str, properties: di
     df = spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
                          numPartitions=partitions, properties=properties)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PASSAGE_LOG.fields])
+
+
+def replace_recordings(rows: DataFrame, path: str, recordings: DataFrame, rec_col: str = "recording_id") -> None:
+    """Make the store hold exactly ``rows`` for the given recordings.
+
+    The store is partitioned by recording; only the partitions of
+    ``recordings`` are rewritten (dynamic overwrite).  A recording left
+    without rows cannot be emptied that way, so then the whole store is
+    rewritten instead.
+    """
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
+    if not _exists(spark, path):
+        rows.write.mode("overwrite").partitionBy(rec_col).parquet(path)
+        return
+    stored = spark.read.parquet(path)
+    emptied = (stored.join(recordings, rec_col, "left_semi").select(rec_col).distinct()
+               .join(rows.select(rec_col).distinct(), rec_col, "left_anti"))
+    if not emptied.isEmpty():
+        whole = stored.join(recordings, rec_col, "left_anti").unionByName(rows.select(*stored.columns))
+        overwrite(whole, path, partition_col=rec_col)
+        return
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.write.mode("overwrite").partitionBy(rec_col).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
