@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.functions import speed as spd
@@ -19,6 +20,21 @@ PASSAGE_COLS = TRACK_KEY + ["vehicle_type", "direction", "speed", "timestamp"]
 SUMMARY_COLS = TRACK_KEY + ["n_points", "n_zone", "vehicle_type", "direction", "speed", "timestamp",
                             "drop_reason"]
 
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField(REC, T.LongType()), T.StructField("birth_frame", T.LongType()),
+    T.StructField("birth_idx", T.IntegerType()), T.StructField("n_points", T.IntegerType()),
+    T.StructField("n_zone", T.IntegerType()), T.StructField("vehicle_type", T.StringType()),
+    T.StructField("direction", T.StringType()), T.StructField("speed", T.DoubleType()),
+    T.StructField("timestamp", T.TimestampNTZType()), T.StructField("drop_reason", T.StringType()),
+])
+
+ALERT_SCHEMA = T.StructType([
+    T.StructField(REC, T.LongType()), T.StructField("birth_frame", T.LongType()),
+    T.StructField("birth_idx", T.IntegerType()), T.StructField("vehicle_id", T.LongType()),
+    T.StructField("vehicle_type", T.StringType()), T.StructField("speed", T.DoubleType()),
+    T.StructField("message", T.StringType()),
+])
+
 
 def measure(paths: DataFrame, videos: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measures of each path summary, keyed by its head as the birth.

@@ -129,7 +129,7 @@ def replace_recordings(rows: DataFrame, path: str, recordings: DataFrame, rec_co
     if not _exists(spark, path):
         rows.write.mode("overwrite").partitionBy(rec_col).parquet(path)
         return
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
     emptied = (stored.join(recordings, rec_col, "left_semi").select(rec_col).distinct()
                .join(rows.select(rec_col).distinct(), rec_col, "left_anti"))
     if not emptied.isEmpty():
