@@ -195,3 +195,80 @@ def rejected_uploads(videos: DataFrame) -> DataFrame:
     admitted = admit_videos(videos).join(videos.select("recording_id", "duration_s"), "recording_id")
     return (admitted.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("recording_id", "file_name", "reason"))
+
+
+# DuckDB statements stating what the segment operators return, over views
+# named after the input tables; the tests compare the operators with them.
+ADMIT_VIDEOS_SQL = """
+SELECT recording_id, file_name,
+       CASE WHEN file_name IS NULL THEN 'missing_file'
+            WHEN NOT suffix(file_name, '.mp4') THEN 'not_mp4' ELSE 'accepted' END AS status,
+       coalesce(lower(file_name) LIKE '%.mp4' OR lower(file_name) LIKE '%.avi'
+                OR lower(file_name) LIKE '%.mov' OR lower(file_name) LIKE '%.mkv', false) AS folder_ok
+FROM videos
+"""
+
+PLAN_SEGMENTS_SQL = """
+WITH v AS (
+  SELECT recording_id, file_name, floor(duration_s)::BIGINT AS d FROM videos
+  WHERE file_name IS NOT NULL AND suffix(file_name, '.mp4') AND duration_s IS NOT NULL
+    AND floor(duration_s) >= 1),
+c AS (SELECT *, (d + 119) // 120 AS cnt FROM v),
+s AS (SELECT *, UNNEST(generate_series(1, cnt)) AS n FROM c)
+SELECT recording_id,
+       regexp_replace(file_name, '\\.[^.]*$', '') || '-' || n || '-of-' || cnt || '.'
+         || regexp_extract(file_name, '\\.([^.]*)$', 1) AS segment_name,
+       n::INTEGER AS seg_no, cnt::INTEGER AS seg_count, (120 * (n - 1))::INTEGER AS start_s,
+       least(120, d - 120 * (n - 1))::INTEGER AS length_s
+FROM s
+"""
+
+PLAN_NESTED_SEGMENTS_SQL = """
+WITH v AS (
+  SELECT recording_id, file_name, recording_start, floor(duration_s)::BIGINT AS d FROM videos
+  WHERE file_name IS NOT NULL AND suffix(file_name, '.mp4') AND duration_s IS NOT NULL
+    AND floor(duration_s) >= 1),
+o AS (SELECT *, UNNEST(generate_series(1, (d + 499) // 500)) AS o, (d + 499) // 500 AS oc FROM v),
+p AS (SELECT *, least(500, d - 500 * (o - 1)) AS plen FROM o),
+i AS (SELECT *, UNNEST(generate_series(1, (plen + 119) // 120)) AS i, (plen + 119) // 120 AS ic FROM p)
+SELECT recording_id,
+       regexp_replace(file_name, '\\.[^.]*$', '') || '-' || o || '-of-' || oc || '-' || i || '-of-' || ic
+         || '.mp4' AS segment_name,
+       o::INTEGER AS outer_no, oc::INTEGER AS outer_count, i::INTEGER AS inner_no, ic::INTEGER AS inner_count,
+       (500 * (o - 1) + 120 * (i - 1))::INTEGER AS start_s,
+       least(120, plen - 120 * (i - 1))::INTEGER AS length_s,
+       recording_start + to_seconds(500 * (o - 1) + 120 * (i - 1)) AS segment_start
+FROM i
+"""
+
+SEGMENT_POSITIONS_SQL = """
+WITH n AS (SELECT DISTINCT segment_name FROM segments),
+p AS (
+  SELECT segment_name,
+         TRY_CAST(nullif(regexp_extract(segment_name, '(\\d+)-of-(\\d+)-(\\d+)-of-(\\d+)', 1), '') AS INTEGER) AS a,
+         TRY_CAST(nullif(regexp_extract(segment_name, '(\\d+)-of-(\\d+)-(\\d+)-of-(\\d+)', 2), '') AS INTEGER) AS b,
+         TRY_CAST(nullif(regexp_extract(segment_name, '(\\d+)-of-(\\d+)-(\\d+)-of-(\\d+)', 3), '') AS INTEGER) AS c,
+         TRY_CAST(nullif(regexp_extract(segment_name, '(\\d+)-of-(\\d+)-(\\d+)-of-(\\d+)', 4), '') AS INTEGER) AS e
+  FROM n),
+h AS (SELECT *, (a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL AND e IS NOT NULL) AS ok FROM p)
+SELECT segment_name, ok AS has_position,
+       CASE WHEN ok THEN a END AS outer_no, CASE WHEN ok THEN b END AS outer_count,
+       CASE WHEN ok THEN c END AS inner_no, CASE WHEN ok THEN e END AS inner_count
+FROM h
+"""
+
+UPSERT_SEGMENTS_SQL = """
+SELECT segment_name, recording_id, n_frames, size_bytes, uploaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY segment_name
+      ORDER BY uploaded_at DESC, size_bytes DESC, (n_frames IS NOT NULL) DESC, n_frames DESC,
+               recording_id DESC) AS rn
+  FROM segments) WHERE rn = 1
+"""
+
+SCAN_VIDEO_FILES_SQL = """
+SELECT segment_name, regexp_replace(segment_name, '\\.[^.]*$', '') AS base_name,
+       lower(regexp_extract(segment_name, '\\.([^.]*)$', 1)) AS extension, size_bytes
+FROM (""" + UPSERT_SEGMENTS_SQL + """)
+WHERE lower(segment_name) LIKE '%.mp4' OR lower(segment_name) LIKE '%.avi'
+   OR lower(segment_name) LIKE '%.mov' OR lower(segment_name) LIKE '%.mkv'
+"""
