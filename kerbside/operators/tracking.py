@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
-from kerbside.session import checkpoint_dir, ship_package
+from kerbside.session import materialize, ship_package
 
 REC = "recording_id"
 
@@ -79,9 +79,13 @@ def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CO
     dy = F.col("ty") - F.col("sy")
     pairs = (pairs.select(REC, "src_frame", "src_idx", "next_det_idx", (dx * dx + dy * dy).alias("dist2"))
              .filter(F.col("dist2") < r * r))
-    best = pairs.groupBy(REC, "src_frame", "src_idx").agg(F.min(F.struct("dist2", "next_det_idx")).alias("b"))
-    return best.select(REC, "src_frame", "src_idx", F.col("b.next_det_idx").alias("next_det_idx"),
-                       F.col("b.dist2").cast("int").alias("dist2"))
+    # (dist2, det_idx) packed into one long keeps the minimum a hash
+    # aggregate; det_idx is a non-negative int, so it fits the low 32 bits.
+    packed = F.col("dist2").cast("long") * F.lit(1 << 32) + F.col("next_det_idx").cast("long")
+    best = pairs.groupBy(REC, "src_frame", "src_idx").agg(F.min(packed).alias("b"))
+    return best.select(REC, "src_frame", "src_idx",
+                       (F.col("b") % F.lit(1 << 32)).cast("int").alias("next_det_idx"),
+                       F.shiftright(F.col("b"), 32).cast("int").alias("dist2"))
 
 
 def link_points(points: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG,
@@ -131,6 +135,48 @@ def linked_points(points: DataFrame, links: DataFrame) -> DataFrame:
     return points.join(links.select(REC, "frame", "det_idx", "next_det_idx"), [REC, "frame", "det_idx"], "left")
 
 
+_NO_LINK = (1 << 62)
+
+
+def linked_by_segment(points: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every point with its successor, partitioned by (recording, segment).
+
+    Same result as ``linked_points(points, link_points(points))`` with two
+    shuffles fewer: each point also enters the minimum as its own candidate
+    with a sentinel distance, so points without a link survive the
+    aggregation and no join back to the points is needed; and the candidates
+    are partitioned by (recording, segment) before the aggregation, which then
+    needs no shuffle of its own, nor does the per-segment step after it.
+    """
+    r = cfg.link_radius_px
+    cell = 2 * r
+    reach = r - 1
+    payload = [REC, "segment_name", "frame_no", "frame", "det_idx", "class_id", "cx", "cy",
+               "seg_first_frame", "seg_last_frame"]
+
+    def cells(c):
+        return F.sequence(F.floor((F.col(c) - reach) / cell), F.floor((F.col(c) + reach) / cell))
+
+    probes = (points.select(*payload, (F.col("frame") + 1).alias("_tframe"), F.explode(cells("cx")).alias("gx"))
+              .select("*", F.explode(cells("cy")).alias("gy")))
+    targets = points.select(F.col(REC).alias("_trec"), F.col("frame").alias("_tframe2"),
+                            F.col("det_idx").alias("_tidx"), F.col("cx").alias("_tx"), F.col("cy").alias("_ty"),
+                            F.floor(F.col("cx") / cell).alias("_gx"), F.floor(F.col("cy") / cell).alias("_gy"))
+    cond = ((probes[REC] == targets["_trec"]) & (probes["_tframe"] == targets["_tframe2"])
+            & (probes["gx"] == targets["_gx"]) & (probes["gy"] == targets["_gy"]))
+    dx = F.col("_tx") - F.col("cx")
+    dy = F.col("_ty") - F.col("cy")
+    d2 = dx * dx + dy * dy
+    pairs = (probes.join(targets, cond).filter(d2 < r * r)
+             .select(*payload, (d2.cast("long") * F.lit(1 << 32) + F.col("_tidx").cast("long")).alias("_packed")))
+    own = points.select(*payload, F.lit(_NO_LINK).cast("long").alias("_packed"))
+    best = (pairs.unionByName(own)
+            .repartition(REC, "segment_name")
+            .groupBy(*payload).agg(F.min("_packed").alias("_b")))
+    return best.select(*payload, F.when(F.col("_b") != _NO_LINK, (F.col("_b") % F.lit(1 << 32)).cast("int"))
+                       .alias("next_det_idx"))
+
+
 # --------------------------------------------------------------------------
 # Fragments inside one segment
 # --------------------------------------------------------------------------
@@ -351,8 +397,7 @@ _ACC = ["n_points", "n_zone", "fz_cx", "fz_cy", "lz_cx", "lz_cy", "tail_frame",
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "stitch")
 
 
 class Stitched:

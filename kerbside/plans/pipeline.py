@@ -18,7 +18,7 @@ from kerbside.operators import detections as det
 from kerbside.operators import measure as ms
 from kerbside.operators import segments as sg
 from kerbside.operators import tracking as tr
-from kerbside.session import checkpoint_dir
+from kerbside.session import materialize
 from kerbside.sources import tables
 
 
@@ -55,7 +55,9 @@ class TrackingPipeline:
 
     @cached_property
     def points(self) -> DataFrame:
-        return det.track_points(self.detections, self.current_segments, self.cfg)
+        """Track points, materialised once: linking reads them three times
+        (as sources, as targets, and to attach each point's link)."""
+        return materialize(det.track_points(self.detections, self.current_segments, self.cfg), "points")
 
     @cached_property
     def links(self) -> DataFrame:
@@ -63,12 +65,11 @@ class TrackingPipeline:
 
     @cached_property
     def linked(self) -> DataFrame:
-        return tr.linked_points(self.points, self.links)
+        return tr.linked_by_segment(self.points, self.cfg)
 
     @cached_property
     def fragments(self) -> DataFrame:
-        checkpoint_dir(self.spark)
-        return tr.segment_fragments(self.linked, self.cfg).checkpoint(eager=True)
+        return materialize(tr.segment_fragments(self.linked, self.cfg), "fragments")
 
     @cached_property
     def fragment_points(self) -> DataFrame:
@@ -84,9 +85,8 @@ class TrackingPipeline:
 
     @cached_property
     def tracks(self) -> DataFrame:
-        checkpoint_dir(self.spark)
         t = ms.all_tracks(self.births, self.stitched.paths, self.readable, self.videos, self.cfg)
-        return t.checkpoint(eager=True)
+        return materialize(t, "tracks")
 
     @cached_property
     def passages(self) -> DataFrame:

@@ -83,3 +83,16 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but the copy is columnar and
+    compressed, later scans read only the columns they need, and the
+    optimizer sees its real size.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/kerbside-{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
