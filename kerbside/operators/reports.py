@@ -154,6 +154,22 @@ def speed_quantiles_by_direction(passages: DataFrame, accuracy: int = 10000) ->
                     F.col("q")[1].alias("p85"), F.col("q")[2].alias("p95")))
 
 
+def traffic_by_hour_and_type(passages: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Vehicles, mean speed and speeders per hour of day, direction and type.
+
+    Dates are merged, as in the other time-of-day reports; the mean is over
+    non-null speeds, computed from exact tenths.
+    """
+    flag = spd.exceeds_limit(F.col("vehicle_type"), F.col("speed"), cfg)
+    return (passages
+            .groupBy(F.hour("timestamp").alias("hour_of_day"), "direction", "vehicle_type")
+            .agg(F.count(F.lit(1)).alias("vehicles"),
+                 F.sum(tp.tenths(F.col("speed"))).alias("_s"), F.count("speed").alias("_n"),
+                 F.count_if(flag).cast("long").alias("speeding"))
+            .select("hour_of_day", "direction", "vehicle_type", "vehicles",
+                    _mean_from_tenths(F.col("_s"), F.col("_n")).alias("mean_speed"), "speeding"))
+
+
 def dedupe_passages(passages: DataFrame) -> DataFrame:
     """Keep the smallest id of each set of rows equal in every other column.
 
@@ -257,6 +273,15 @@ SELECT min(id) AS id, vehicle_type, direction, speed, "timestamp"
 FROM passage_log GROUP BY vehicle_type, direction, speed, "timestamp"
 """
 
+TRAFFIC_BY_HOUR_AND_TYPE_SQL = """
+SELECT hour("timestamp")::INTEGER AS hour_of_day, direction, vehicle_type, count(*)::BIGINT AS vehicles,
+       CASE WHEN count(speed) > 0
+            THEN sum(round(speed * 10)::BIGINT)::DOUBLE / (10.0 * count(speed)) END AS mean_speed,
+       count(*) FILTER (WHERE (vehicle_type = 'car' AND speed > 90)
+                          OR (vehicle_type = 'truck' AND speed > 80))::BIGINT AS speeding
+FROM passage_log GROUP BY ALL
+"""
+
 SCAN_PASSAGES_SQL = """
 SELECT id, vehicle_type, direction, speed, "timestamp" FROM passage_log
 """

@@ -59,6 +59,10 @@ def speed_limit_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.speed_limit_flags(read_passage_log(spark, base_dir))
 
 
+def traffic_by_hour_and_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.traffic_by_hour_and_type(read_passage_log(spark, base_dir))
+
+
 def speed_quantiles_by_direction(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.speed_quantiles_by_direction(read_passage_log(spark, base_dir))
 

@@ -21,6 +21,7 @@ PAIRS = [
     (R.speed_limit_flags, R.SPEED_LIMIT_FLAGS_SQL),
     (R.speed_alert_lines, R.SPEED_ALERT_LINES_SQL),
     (R.dedupe_passages, R.DEDUPE_PASSAGES_SQL),
+    (R.traffic_by_hour_and_type, R.TRAFFIC_BY_HOUR_AND_TYPE_SQL),
 ]
 
 
