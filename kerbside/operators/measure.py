@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.functions import speed as spd
 from kerbside.operators.tracking import REC, end_closed, rank_in_recording
+from kerbside.session import ship_package
 
 TRACK_KEY = [REC, "birth_frame", "birth_idx"]
 PASSAGE_COLS = TRACK_KEY + ["vehicle_type", "direction", "speed", "timestamp"]
@@ -127,11 +128,23 @@ def track_speed(tracks: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataF
             .select(*TRACK_KEY, "speed"))
 
 
+def _arctan2(dy, dx):
+    import numpy as np
+    import pandas as pd
+    return pd.Series(np.arctan2(dy.to_numpy(np.float64), dx.to_numpy(np.float64)))
+
+
 def track_heading(tracks: DataFrame) -> DataFrame:
-    """Angle of the overall displacement, pointing from last point to first."""
+    """Angle of the overall displacement, pointing from last point to first.
+
+    Computed with the C library's ``atan2`` (through NumPy, on Arrow batches)
+    rather than the JVM's, which can differ in the last bit.
+    """
+    ship_package(tracks.sparkSession)
+    arctan2 = F.pandas_udf(_arctan2, T.DoubleType())
     dy = (F.col("head_cy") - F.col("tail_cy")).cast("double")
     dx = (F.col("head_cx") - F.col("tail_cx")).cast("double")
-    return tracks.filter("closed").select(*TRACK_KEY, F.atan2(dy, dx).alias("heading"))
+    return tracks.filter("closed").select(*TRACK_KEY, arctan2(dy, dx).alias("heading"))
 
 
 def track_entry_time(tracks: DataFrame) -> DataFrame:

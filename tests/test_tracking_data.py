@@ -86,3 +86,30 @@ def test_passage_ids_unique_and_ordered(case):
     ids = ms.passage_ids(pipeline.passages, pipeline.tracks).toPandas().sort_values(KEY)
     assert ids["id"].is_unique
     assert ids.groupby("recording_id")["id"].apply(lambda s: s.is_monotonic_increasing).all()
+
+
+def test_sloped_zone_matches_model(spark, case):
+    from dataclasses import replace
+
+    from kerbside.config import DEFAULT_CONFIG
+    pipeline, model, _ = case
+    cfg = replace(DEFAULT_CONFIG, zone_shape="sloped")
+    sloped = TrackingPipeline(pipeline.detections, pipeline.segments, pipeline.videos, cfg)
+    got = sorted(tuple(r) for r in ms.zone_points(sloped.tracks, cfg).collect())
+    expected = []
+    for rec, (bf, bi, pts), closed in model:
+        inside = [q for q in pts if 145 * q["cy"] >= 3 * q["cx"] + 60165 and 5183 * q["cy"] <= 71 * q["cx"] + 2792615]
+        if closed and len(pts) > 3 and len(inside) >= 2:
+            expected.append((rec, bf, bi, len(inside), inside[0]["cx"], inside[0]["cy"],
+                             inside[-1]["cx"], inside[-1]["cy"]))
+    assert got == sorted(expected)
+
+
+def test_heading_matches_model(case):
+    import numpy as np
+    pipeline, model, _ = case
+    got = {(r[0], r[1], r[2]): r[3] for r in ms.track_heading(pipeline.tracks).collect()}
+    for rec, (bf, bi, pts), closed in model:
+        if closed:
+            h, t = pts[0], pts[-1]
+            assert got[(rec, bf, bi)] == float(np.arctan2(h["cy"] - t["cy"], h["cx"] - t["cx"]))
