@@ -44,8 +44,7 @@ def store_passages(pipeline: TrackingPipeline, store: str, id_base: int = 1) ->
     passages = pipeline.passages
     ids = ms.passage_ids(passages, pipeline.tracks, base=id_base)
     rows = passages.join(ids, STORE_KEY)
-    stores.append_new_rows(rows, store, STORE_KEY)
-    return rows
+    return stores.append_and_return_new(rows, store, STORE_KEY)
 
 
 def alert_lines(passages: DataFrame, track_ids: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -62,9 +61,10 @@ def process_segments_to_passages(spark: SparkSession, base_dir: str, store: str
     unplaceable_detections(pipeline.detections, pipeline.current_segments) \
         .write.mode("overwrite").parquet(rejects)
     store = store or fresh_location(spark, "passages")
-    store_passages(pipeline, store)
+    added = store_passages(pipeline, store)
+    # Alerts only for passages this run added: a rerun logs nothing twice.
     alerts = alerts or fresh_location(spark, "speed_alerts.log")
-    stores.append_lines(alert_lines(pipeline.passages, ms.track_ids(pipeline.births), cfg), alerts)
+    stores.append_lines(alert_lines(added.select(*ms.PASSAGE_COLS), ms.track_ids(pipeline.births), cfg), alerts)
     return spark.read.parquet(store).select(*ms.PASSAGE_COLS)
 
 

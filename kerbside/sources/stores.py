@@ -42,6 +42,25 @@ def append_new_rows(rows: DataFrame, path: str, key: list, date_from: str = "tim
     rows.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
+def append_and_return_new(rows: DataFrame, path: str, key: list, date_from: str = "timestamp",
+                          partition_col: str = "date") -> DataFrame:
+    """Like ``append_new_rows``, returning the rows this call added.
+
+    The new rows are materialised before the append, so the result does not
+    change once the store holds them (a follow-up step such as alerting sees
+    exactly the rows added by this run).
+    """
+    from kerbside.session import materialize
+    spark = rows.sparkSession
+    rows = rows.withColumn(partition_col, F.to_date(F.col(date_from)))
+    if _exists(spark, path):
+        stored = spark.read.parquet(path).select(partition_col, *key)
+        rows = rows.join(stored, [partition_col, *key], "left_anti")
+    new = materialize(rows, "new-rows")
+    new.write.mode("append").partitionBy(partition_col).parquet(path)
+    return new
+
+
 def overwrite(rows: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Replace the store at ``path`` with ``rows``.
 

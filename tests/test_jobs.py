@@ -19,9 +19,12 @@ def rows(df):
 def test_processing_job_rerun_adds_nothing(spark):
     base = data_dir("sf0.001")
     store = tempfile.mkdtemp() + "/passages"
-    first = rows(J.process_segments_to_passages(spark, base, store=store))
-    second = J.process_segments_to_passages(spark, base, store=store)
+    alerts = tempfile.mkdtemp() + "/alerts"
+    first = rows(J.process_segments_to_passages(spark, base, store=store, alerts=alerts))
+    n_alerts = spark.read.text(alerts).count()
+    second = J.process_segments_to_passages(spark, base, store=store, alerts=alerts)
     assert rows(second) == first
+    assert spark.read.text(alerts).count() == n_alerts
     stored = spark.read.parquet(store)
     assert stored.select("id").distinct().count() == stored.count() == len(first)
     assert first == rows(TrackingPipeline.from_dir(spark, base).passages)
