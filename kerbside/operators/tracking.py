@@ -46,8 +46,9 @@ def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CO
 
     ``src``: recording, ``src_frame``, ``src_idx``, ``sx``, ``sy``;
     ``dst``: recording, ``frame``, ``next_det_idx``, ``tx``, ``ty``.
-    Targets sit in square cells twice the radius wide; a source probes only
-    the cells its radius square overlaps (one to four), so candidate pairs
+    Targets sit in square cells four times the radius wide; a source probes
+    only the cells its radius square overlaps (one to four, about two on
+    average), so candidate pairs
     stay local even in a crowded frame and the join never enumerates all
     pairs of two frames.  Only pairs strictly inside the radius count, and
     ties go to the smaller ``det_idx``.  With ``segments`` set to ``"same"``
@@ -55,7 +56,7 @@ def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CO
     the source's own segment, or only of other segments, are candidates.
     """
     r = cfg.link_radius_px
-    cell = 2 * r
+    cell = 4 * r
     reach = r - 1  # |dx| < r for integer offsets inside the radius
 
     def cells(c):
@@ -149,7 +150,7 @@ def linked_by_segment(points: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) ->
     needs no shuffle of its own, nor does the per-segment step after it.
     """
     r = cfg.link_radius_px
-    cell = 2 * r
+    cell = 4 * r
     reach = r - 1
     payload = [REC, "segment_name", "frame_no", "frame", "det_idx", "class_id", "cx", "cy",
                "seg_first_frame", "seg_last_frame"]
@@ -426,7 +427,7 @@ def stitch_fragments(fragments: DataFrame) -> Stitched:
         F.when(F.col("next_idx").isNotNull(), F.col("tail_frame") + 1).alias("jump_frame"),
         F.col("next_idx").alias("jump_idx"))
     state = _checkpoint(state)
-    jumps = [_checkpoint(state.select(*key, "jump_frame", "jump_idx").filter(F.col("jump_idx").isNotNull()))]
+    jumps = [state.select(*key, "jump_frame", "jump_idx").filter(F.col("jump_idx").isNotNull())]
     while not state.filter(F.col("jump_idx").isNotNull()).isEmpty():
         right = state.select(
             F.col(REC).alias("r_rec"), F.col("head_frame").alias("r_frame"), F.col("head_idx").alias("r_idx"),
@@ -453,8 +454,9 @@ def stitch_fragments(fragments: DataFrame) -> Stitched:
             F.when(hit, F.col("r_jump_frame")).alias("jump_frame"),
             F.when(hit, F.col("r_jump_idx")).alias("jump_idx"))
         state = _checkpoint(done.unionByName(combined))
-        jumps.append(_checkpoint(state.select(*key, "jump_frame", "jump_idx")
-                                 .filter(F.col("jump_idx").isNotNull())))
+        # Each round's jump table is a projection of that round's stored
+        # state, so it needs no copy of its own.
+        jumps.append(state.select(*key, "jump_frame", "jump_idx").filter(F.col("jump_idx").isNotNull()))
     # The last table is empty by construction; keep only tables that can hop.
     return Stitched(state.drop("jump_frame", "jump_idx"), jumps[:-1] if len(jumps) > 1 else jumps)
 
