@@ -64,3 +64,36 @@ def mean_hundredths(sum_tenths: Column, n: Column) -> Column:
 def tenths(speed: Column) -> Column:
     """A one-decimal speed as an exact integer number of tenths."""
     return F.round(speed * 10).cast("long")
+
+
+# Spark applies the session time zone when it adds to or subtracts zoneless
+# timestamps, so a wall-clock time inside a daylight-saving gap moves by an
+# hour.  The helpers below work on calendar parts and dates only, so they
+# give the same wall-clock result in every session time zone.
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def ntz_to_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (F.unix_date(F.to_date(ts)).cast("long") * F.lit(_MICROS_PER_DAY)
+            + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (seconds * 1_000_000).cast("long"))
+
+
+def ntz_from_micros(m: Column) -> Column:
+    """The zoneless timestamp ``m`` microseconds after 1970-01-01 00:00."""
+    day = floor_div(m, F.lit(_MICROS_PER_DAY))
+    rem = m - day * F.lit(_MICROS_PER_DAY)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int"))
+    hours = (rem / F.lit(3_600_000_000)).cast("int")
+    minutes = ((rem % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    seconds = ((rem % F.lit(60_000_000)).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hours, minutes, seconds)
+
+
+def ntz_plus_seconds(ts: Column, seconds: Column) -> Column:
+    """A zoneless timestamp moved by whole seconds, on the wall clock."""
+    return ntz_from_micros(ntz_to_micros(ts) + seconds.cast("long") * F.lit(1_000_000))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.functions import speed as spd
+from kerbside.functions import timeparts as tp
 from kerbside.operators.tracking import REC, end_closed, rank_in_recording
 from kerbside.session import ship_package
 
@@ -49,7 +50,7 @@ def measure(paths: DataFrame, videos: DataFrame, cfg: TrafficConfig = DEFAULT_CO
     seconds = offset_s.cast("long") + (F.col("head_frame_no") / F.lit(cfg.fps)).cast("long")
     starts = videos.select(REC, "recording_start")
     t = (paths.join(starts, REC, "left")
-         .withColumn("timestamp", F.timestamp_add("SECOND", seconds, F.col("recording_start")))
+         .withColumn("timestamp", tp.ntz_plus_seconds(F.col("recording_start"), seconds))
          .withColumnRenamed("head_frame", "birth_frame").withColumnRenamed("head_idx", "birth_idx")
          .withColumn("vehicle_type", spd.vehicle_type(F.col("class_id"), cfg))
          .withColumn("direction", spd.direction(F.col("head_cy"), F.col("tail_cy"))))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.functions import names as nm
+from kerbside.functions import timeparts as tp
 
 
 def admit_videos(videos: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def plan_nested_segments(videos: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG)
         F.col("outer_no").cast("int").alias("outer_no"), F.col("outer_count").cast("int").alias("outer_count"),
         F.col("inner_no").cast("int").alias("inner_no"), F.col("inner_count").cast("int").alias("inner_count"),
         start.cast("int").alias("start_s"), length.cast("int").alias("length_s"),
-        F.timestamp_add("SECOND", start, F.col("recording_start")).alias("segment_start"),
+        tp.ntz_plus_seconds(F.col("recording_start"), start).alias("segment_start"),
     )
 
 
@@ -148,7 +149,7 @@ def segment_start_times(current: DataFrame, videos: DataFrame, cfg: TrafficConfi
     starts = videos.select("recording_id", "recording_start")
     return (seg.join(starts, "recording_id", "left")
             .select("segment_name", "recording_id", "start_s", "first_frame", "n_frames",
-                    F.timestamp_add("SECOND", F.col("start_s"), F.col("recording_start")).alias("segment_start")))
+                    tp.ntz_plus_seconds(F.col("recording_start"), F.col("start_s")).alias("segment_start")))
 
 
 def readable_segments(current: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
