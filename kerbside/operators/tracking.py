@@ -1,8 +1,8 @@
 """Vehicle tracking as relational operators.
 
-The tracker of the original pipeline walks frames in order and chains each
-live object to the nearest detection of the next frame.  That successor
-depends on two adjacent frames only, so tracking splits into:
+A frame-by-frame tracker walks frames in order and chains each live object
+to the nearest detection of the next frame.  That successor depends on two
+adjacent frames only, so tracking splits into:
 
 1. ``link_points``: a nearest-neighbour join of each point with the points of
    the next frame (an equi-join on recording, frame and a coarse grid cell,
