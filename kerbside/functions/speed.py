@@ -34,12 +34,22 @@ def zone_speed(first_cx: Column, first_cy: Column, last_cx: Column, last_cy: Col
     return F.when(n_zone >= cfg.min_zone_points, round_one_decimal(v))
 
 
+def limit_condition(vehicle_type: Column, speed: Column, cfg: TrafficConfig = DEFAULT_CONFIG) -> Column:
+    """Plain predicate (null for null inputs): over the limit of its type.
+
+    Used as a filter it translates into Parquet predicates, so row groups
+    without speeders are skipped at the scan.
+    """
+    cond = None
+    for vtype, limit in cfg.speed_limits:
+        term = (vehicle_type == F.lit(vtype)) & (speed > F.lit(limit))
+        cond = term if cond is None else cond | term
+    return cond
+
+
 def exceeds_limit(vehicle_type: Column, speed: Column, cfg: TrafficConfig = DEFAULT_CONFIG) -> Column:
     """Boolean: over the limit of its type; false for other types and nulls."""
-    cond = F.lit(False)
-    for vtype, limit in cfg.speed_limits:
-        cond = cond | ((vehicle_type == F.lit(vtype)) & (speed > F.lit(limit)))
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(limit_condition(vehicle_type, speed, cfg), F.lit(False))
 
 
 def speed_limit_flag(vehicle_type: Column, speed: Column, cfg: TrafficConfig = DEFAULT_CONFIG) -> Column:

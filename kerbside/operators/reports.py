@@ -43,10 +43,13 @@ def vehicles_per_direction(passages: DataFrame) -> DataFrame:
 
 
 def vehicles_above_limit(passages: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Q2: one row, the number of passages over their type's limit."""
-    return passages.agg(
-        F.count_if(spd.exceeds_limit(F.col("vehicle_type"), F.col("speed"), cfg))
-        .cast("long").alias("total_exceeded"))
+    """Q2: one row, the number of passages over their type's limit.
+
+    The limit test is a plain filter, so it reaches the Parquet scan; a global
+    count still yields one row, 0 on empty input.
+    """
+    return (passages.filter(spd.limit_condition(F.col("vehicle_type"), F.col("speed"), cfg))
+            .agg(F.count(F.lit(1)).alias("total_exceeded")))
 
 
 def count_by_window(passages: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
