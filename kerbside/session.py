@@ -19,7 +19,7 @@ STORE_CONF = "kerbside.store.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
