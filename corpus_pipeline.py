@@ -5,23 +5,46 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbside.llm import packing, simhash
+from kerbside.llm import language_models, packing, personal_data, quality, simhash
+from kerbside.llm.tables import free_name, read_table
 from kerbside.session import checkpoint_dir
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose text fits none of the languages that the labelled ones are in."""
+    found = free_name(docs, "language")
+    return language_models.identify_languages(docs, docs.select("text", "lang")).where(F.col(found)["accepted"]).drop(found)
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    score = free_name(docs, "quality_score")
+    scored = quality.score_quality(docs, docs, read_table(spark, sf_dir, "labels"))
+    return scored.where(F.col(score) >= quality.ACCEPT).drop(score)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     return simhash.drop_near_duplicates(docs)
 
 
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data in the texts."""
+    return personal_data.redact(docs)
+
+
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their ids in windows."""
     return packing.pack_documents(docs, packing.default_vocabulary())
 
 
 STAGES = [
+    ("language", keep_known_languages),
+    ("quality", keep_good_quality),
     ("near-duplicates", drop_near_duplicates),
+    ("personal data", redact_personal_data),
     ("packing", pack_windows),
 ]
 
@@ -29,7 +52,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents below ``sf_dir``, each to what the one before wrote."""
     folder = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex[:12]}"
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
