@@ -4,8 +4,8 @@ For every language an interpolated Kneser-Ney model gives the probability of
 each character after the three before it.  The models of all languages share
 sorted arrays of packed character sequences, so one search per character finds
 its probability in each.  The language with the lowest cross-entropy per
-character wins; a text that fits even that one worse than texts of the language
-ever do is rejected.
+character wins.  A text that fits even that one no better than texts of the other
+languages do is rejected.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ EXAMPLES = 500
 SYMBOLS = 250
 OTHER = 255
 UNKNOWN = "und"
-#: Deviations from a language's usual cross-entropy beyond which a text is rejected.
-TOLERANCE = 6.0
+#: Standard errors by which a text may exceed a language's limit.
+TOLERANCE = 4.0
+#: Above the usual cross-entropy by this much lies the limit of a language that has no other to compare with.
+ALONE = 2.0
+#: Texts of other languages that calibrate a limit.
+STRANGERS = 50
 #: Characters scored at once; bounds the memory for very long texts.
 CHUNK = 1 << 18
 
@@ -120,8 +124,7 @@ class LanguageModels:
     models: list[KneserNey]
     grams: np.ndarray
     chances: np.ndarray
-    usual: np.ndarray
-    spread: np.ndarray
+    limit: np.ndarray
     noise: np.ndarray
 
     def entropies(self, text: str) -> tuple[np.ndarray, int]:
@@ -144,7 +147,7 @@ class LanguageModels:
         entropy, size = self.entropies(text)
         best = int(np.argmin(entropy))
         score = 1 / np.exp(-(entropy - entropy[best]) * min(size, 100)).sum()
-        limit = self.usual[best] + TOLERANCE * np.sqrt(self.spread[best] ** 2 + self.noise[best] ** 2 / size)
+        limit = self.limit[best] + TOLERANCE * self.noise[best] / np.sqrt(size)
         return self.languages[best], float(score), bool(entropy[best] <= limit)
 
 
@@ -156,14 +159,13 @@ def train(examples: dict[str, list[str]]) -> LanguageModels:
     models = [fit(np.concatenate([symbols_of(t + " ", alphabet) for t in split[k][0]])) for k in languages]
     grams = np.unique(np.concatenate([m.grams[-1] for m in models])) if models else np.zeros(1, np.int64)
     chances = np.stack([lookup(m, ORDER - 1, grams) for m in models], 1).astype(np.float32) if models else np.zeros((1, 0), np.float32)
-    result = LanguageModels(languages, alphabet, models, grams, chances, *np.zeros((3, len(languages))))
+    result = LanguageModels(languages, alphabet, models, grams, chances, *np.zeros((2, len(languages))))
     for i, language in enumerate(languages):
-        texts = [s for s in (symbols_of(t, alphabet) for t in split[language][1]) if s.any()]
-        chance = [lookup(models[i], ORDER - 1, pack(s, ORDER)) for s in texts]
-        sizes, means = np.array(list(map(len, chance))), np.array([-c.mean() for c in chance])
-        result.noise[i] = np.concatenate(chance).std()
-        result.usual[i] = np.average(means, weights=sizes)
-        result.spread[i] = np.sqrt(np.average((means - result.usual[i]) ** 2, weights=sizes)) + 0.05
+        under = lambda texts: np.concatenate([lookup(models[i], ORDER - 1, pack(symbols_of(t, alphabet), ORDER)) for t in texts if t])
+        own = under(split[language][1])
+        strange = [t for k in languages if k != language for t in split[k][1][:STRANGERS]]
+        result.noise[i] = own.std()
+        result.limit[i] = -under(strange).mean() if strange else ALONE - own.mean()
     return result
 
 
