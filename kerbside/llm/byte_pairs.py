@@ -66,12 +66,18 @@ class Automaton:
         self.special = special
         size = max([*vocabulary.values(), *special.values()], default=-1) + 1
         self.labels = [b""] * size
+        self.longest = max(map(len, vocabulary), default=1)
         for token, i in vocabulary.items():
             self.labels[i] = token
         for text, i in special.items():
             self.labels[i] = text.encode()
-        #: Every prefix of a token, with the token's id or -1.
-        self.prefixes = dict.fromkeys((t[:n] for t in vocabulary for n in range(1, len(t))), -1) | vocabulary
+        #: Transition table over bytes: a byte leads to the token read so far, or -1, and the table after it.
+        self.table: dict[int, tuple[int, dict]] = {}
+        for token, i in vocabulary.items():
+            table = self.table
+            for byte in token[:-1]:
+                table = table.setdefault(byte, (-1, {}))[1]
+            table[token[-1]] = i, table[token[-1]][1] if token[-1] in table else {}
         # the gadgets: when a token was made, and the tokens whose arcs it copied
         self.made = [-1] * size
         self.left = list(range(size))
@@ -115,40 +121,46 @@ class Automaton:
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of the one accepted path through ``word``.
 
-        Takes the longest arc first and steps back where none goes on.  A
-        prefix has one correct encoding, so a place left once never leads on
-        and the search stays linear.
+        Takes the longest arc at each place and steps back where the automaton
+        has none.  A prefix has one correct encoding, so a place left once never
+        leads on and the search stays linear.
         """
-        size, arcs, prefixes = len(word), self.arcs, self.prefixes
+        size, arcs = len(word), self.arcs
         path: list[int] = []
-        places: list[tuple[int, list]] = []
+        starts: list[int] = []
         dead: set[int] = set()
         state, at = -1, 0
         while at < size:
-            ends = []
-            for end in range(at + 1, size + 1):
-                token = prefixes.get(word[at:end])
-                if token is None:
+            table, end, longest = self.table, at, at
+            for byte in word[at:at + self.longest]:
+                step = table.get(byte)
+                if step is None:
                     break
-                if token >= 0:
-                    ends.append((end, token))
-            while True:
-                while ends:
-                    end, token = ends.pop()
-                    if (arcs.get((state, token)) or self._follows(state, token)) and end not in dead:
-                        break
-                else:
+                end += 1
+                if step[0] >= 0:
+                    token, longest = step[0], end
+                table = step[1]
+            if dead and longest in dead or not (arcs.get((state, token)) or self._follows(state, token)):
+                while not (found := self._shorter(word, at, longest, state, dead)):
                     dead.add(at)
                     path.pop()
-                    at, ends = places.pop()
+                    longest, at = at, starts.pop()
                     state = path[-1] if path else -1
-                    continue
-                break
+                token, longest = found
             path.append(token)
-            places.append((at, ends))
-            state, at = token, end
+            starts.append(at)
+            state, at = token, longest
         return path
 
+    def _shorter(self, word: bytes, at: int, limit: int, state: int, dead: set[int]) -> tuple[int, int] | None:
+        """The longest arc from ``at`` that ends before ``limit`` at a place not left yet."""
+        table, ends = self.table, []
+        for end in range(at + 1, limit):
+            token, table = table[word[end - 1]]
+            if token >= 0 and end not in dead:
+                ends.append((token, end))
+        return next(((token, end) for token, end in reversed(ends) if self._follows(state, token)), None)
+
     def _word(self, word: str) -> bytes:
         path = self.encode_word(word.encode("utf-8", "replace"))
         return struct.pack(f"<{len(path)}I", *path)
