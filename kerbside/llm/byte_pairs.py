@@ -35,9 +35,13 @@ from kerbside.session import ship_package
 
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Encoded words kept per Python worker (twice as many at most), and the longest that is kept.
-CACHED_WORDS = 250_000
-CACHED_LENGTH = 64
+#: Texts between spaces, and words within such as hold several, whose ids a Python worker keeps; twice as many at most.
+KEPT_CHUNKS = 400_000
+KEPT_WORDS = 50_000
+#: The longest text that is kept.
+KEPT_LENGTH = 64
+#: Below this character, letters are the same in every version of Unicode.
+SETTLED = "\u0250"
 #: Unfolded arcs kept per Python worker.
 CACHED_ARCS = 500_000
 NEVER = 1 << 60
@@ -89,7 +93,7 @@ class Automaton:
             if self.made[whole] < 0:
                 self.made[whole], self.left[whole], self.right[whole] = rank, left, right
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.words = _Kept(self._word)
+        self.words = _Kept(self.pack_word, KEPT_WORDS)
 
     def _follows(self, state: int, token: int) -> bool:
         """Whether the arc ``token`` leaves ``state`` (-1: the start) in the finished automaton."""
@@ -161,7 +165,7 @@ class Automaton:
                 ends.append((token, end))
         return next(((token, end) for token, end in reversed(ends) if self._follows(state, token)), None)
 
-    def _word(self, word: str) -> bytes:
+    def pack_word(self, word: str) -> bytes:
         path = self.encode_word(word.encode("utf-8", "replace"))
         return struct.pack(f"<{len(path)}I", *path)
 
@@ -176,18 +180,19 @@ class Automaton:
 
 
 class _Kept(dict):
-    """Results of ``encode`` by text, the latest ``CACHED_WORDS`` or more of them."""
+    """Results of ``encode`` by text, the latest ``size`` or more of them."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], size: int):
         self.encode = encode
+        self.size = size
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
         packed = self.older.get(text)
         if packed is None:
             packed = self.encode(text)
-        if len(text) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
+        if len(text) <= KEPT_LENGTH:
+            if len(self) >= self.size:
                 self.older = dict(self)
                 self.clear()
             self[text] = packed
@@ -197,23 +202,26 @@ class _Kept(dict):
 class TextEncoder:
     """Encodes texts piece by piece and keeps the pieces' ids.
 
-    ``encode_plain`` gives the packed ids of a text without special tokens;
+    ``encode_plain`` gives the packed ids of a text without special tokens,
+    ``pack_word`` those of a single word, for which it defaults to the same;
     ``special`` maps the strings that are one token wherever they occur.  A
     single space always opens a word, so the text between two of them encodes
     alike wherever it stands.  Where white space runs on, the text is encoded as
     a whole.
     """
 
-    def __init__(self, encode_plain: Callable[[str], bytes], special: dict[str, int]):
+    def __init__(self, encode_plain: Callable[[str], bytes], special: dict[str, int], pack_word: Callable[[str], bytes] | None = None):
         self.encode_plain = encode_plain
+        self.pack_word = pack_word or encode_plain
         self.special = special
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.chunks = _Kept(self._after_space)
+        self.chunks = _Kept(self._after_space, KEPT_CHUNKS)
 
     def _after_space(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace():
             raise _SpaceRun
-        return self.encode_plain(" " + chunk)
+        one_word = chunk.isalpha() and max(chunk) < SETTLED
+        return self.pack_word(" " + chunk) if one_word else self.encode_plain(" " + chunk)
 
     def _between_specials(self, text: str) -> bytes:
         first, *rest = text.split(" ")
@@ -256,7 +264,7 @@ def read_vocabulary(spark: SparkSession, path: str) -> str:
 def coder(vocabulary_json: str) -> tuple[TextEncoder, Automaton]:
     """Encoder and automaton of a vocabulary, compiled once per Python worker."""
     automaton = Automaton(*read_tokens(vocabulary_json))
-    return TextEncoder(automaton.encode_plain, automaton.special), automaton
+    return TextEncoder(automaton.encode_plain, automaton.special, automaton.pack_word), automaton
 
 
 def share_vocabulary(spark: SparkSession, path: str):
