@@ -36,7 +36,7 @@ from kerbside.session import ship_package
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Texts between spaces, and words within such as hold several, whose ids a Python worker keeps; twice as many at most.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 350_000
 KEPT_WORDS = 50_000
 #: The longest text that is kept.
 KEPT_LENGTH = 64
