@@ -198,6 +198,20 @@ def speed_alerts(passage_rows: DataFrame, ids: DataFrame, cfg: TrafficConfig = D
                     spd.alert_message(F.col("track_id"), F.col("vehicle_type"), F.col("speed")).alias("message")))
 
 
+def track_quality(tracks: DataFrame, readable: DataFrame) -> DataFrame:
+    """Per recording with a usable segment, how many closed tracks were dropped and why.
+
+    High shares point to a badly placed camera; they are null where no track closed.
+    """
+    counts = tracks.filter("closed").groupBy(REC).agg(
+        F.count(F.lit(1)).alias("closed_tracks"), F.count_if(F.col("drop_reason") == "too_short").alias("too_short"),
+        F.count_if(F.col("drop_reason") == "outside_zone").alias("outside_zone"))
+    found = readable.select(F.col("seg_recording_id").alias(REC)).distinct().join(counts, REC, "left").fillna(0, ["closed_tracks", "too_short", "outside_zone"])
+    share = lambda n: F.when(F.col("closed_tracks") > 0, n / F.col("closed_tracks"))
+    return found.select("*", share(F.col("too_short")).alias("too_short_share"), share(F.col("outside_zone")).alias("outside_zone_share"),
+                        share(F.col("too_short") + F.col("outside_zone")).alias("dropped_share"))
+
+
 def recording_traffic_summary(passage_rows: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
     d = F.col("direction")
     return (passage_rows.groupBy(REC)

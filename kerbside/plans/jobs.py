@@ -38,34 +38,44 @@ def unplaceable_detections(detections: DataFrame, current_segments: DataFrame) -
             .drop("_current", "has_position", "n_frames"))
 
 
-def store_passages(pipeline: TrackingPipeline, store: str, id_base: int = 1) -> DataFrame:
-    """Append the pipeline's passages with ids to ``store``; keys already
-    stored are skipped, so the step is idempotent."""
-    passages = pipeline.passages
-    ids = ms.passage_ids(passages, pipeline.tracks, base=id_base)
-    rows = passages.join(ids, STORE_KEY)
-    return stores.append_and_return_new(rows, store, STORE_KEY)
+def store_passages(pipeline: TrackingPipeline, store: str) -> None:
+    """Append the passages ``store`` does not hold yet, with ids above its largest."""
+    new = stores.new_rows(pipeline.passages, store, STORE_KEY)
+    ids = ms.passage_ids(new, pipeline.tracks, base=stores.largest_id(pipeline.passages.sparkSession, store) + 1)
+    stores.append_new_rows(new.join(ids, STORE_KEY), store, STORE_KEY)
 
 
-def alert_lines(passages: DataFrame, track_ids: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
-    return ms.speed_alerts(passages, track_ids, cfg).select(F.col("message").alias("line"))
+def process_passages(detections: DataFrame, segments: DataFrame, videos: DataFrame, store: str, rejects: str,
+                     alerts: str, state: str | None = None, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Track the detections and store passages, speed alerts and rejected detections.
+
+    Alerts are kept by passage and derived from all passages of the run, so a
+    run after a crash adds those that are missing and no other.  With ``state``
+    the latest arrival is recorded, from which the incremental merge goes on.
+    """
+    spark = detections.sparkSession
+    pipeline = TrackingPipeline(detections, segments, videos, cfg)
+    unplaceable_detections(pipeline.detections, pipeline.current_segments) \
+        .write.mode("overwrite").parquet(rejects)
+    store_passages(pipeline, store)
+    raised = ms.speed_alerts(pipeline.passages, ms.track_ids(pipeline.births), cfg)
+    stores.append_new_rows(raised, alerts, STORE_KEY, date_from=None)
+    if state is not None:
+        write_high_water_mark(spark, state, segments.agg(F.max("uploaded_at")).first()[0])
+    return read_store(spark, store).select(*ms.PASSAGE_COLS)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    return stores.read_partitions(spark, store, "recording_id")
 
 
 def process_segments_to_passages(spark: SparkSession, base_dir: str, store: str | None = None,
                                  rejects: str | None = None, alerts: str | None = None,
                                  cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
     """Processing job: stored detections to one stored row per vehicle."""
-    pipeline = TrackingPipeline(read_detections(spark, base_dir), read_segments(spark, base_dir),
-                                read_videos(spark, base_dir), cfg)
-    rejects = rejects or fresh_location(spark, "rejected_detections")
-    unplaceable_detections(pipeline.detections, pipeline.current_segments) \
-        .write.mode("overwrite").parquet(rejects)
-    store = store or fresh_location(spark, "passages")
-    added = store_passages(pipeline, store)
-    # Alerts only for passages this run added: a rerun logs nothing twice.
-    alerts = alerts or fresh_location(spark, "speed_alerts.log")
-    stores.append_lines(alert_lines(added.select(*ms.PASSAGE_COLS), ms.track_ids(pipeline.births), cfg), alerts)
-    return spark.read.parquet(store).select(*ms.PASSAGE_COLS)
+    return process_passages(read_detections(spark, base_dir), read_segments(spark, base_dir), read_videos(spark, base_dir),
+                            store or fresh_location(spark, "passages"), rejects or fresh_location(spark, "rejected_detections"),
+                            alerts or fresh_location(spark, "speed_alerts"), cfg=cfg)
 
 
 def detections_to_speed_report(spark: SparkSession, base_dir: str, store: str | None = None,
@@ -74,7 +84,7 @@ def detections_to_speed_report(spark: SparkSession, base_dir: str, store: str |
     pipeline = TrackingPipeline.from_dir(spark, base_dir, cfg)
     store = store or fresh_location(spark, "passages")
     store_passages(pipeline, store)
-    stored = spark.read.parquet(store).filter(F.col("timestamp").isNotNull())
+    stored = read_store(spark, store).filter(F.col("timestamp").isNotNull())
     lines = R.average_speed_lines(stored, cfg)
     log = log or fresh_location(spark, "average_speed_per_stream.log")
     stores.write_lines(lines, log, single_file=True)
@@ -118,41 +128,22 @@ def merge_reuploaded_segments(detections: DataFrame, segments: DataFrame, videos
 
     sub = TrackingPipeline(detections.join(touched, "recording_id", "left_semi"), segments,
                            videos.join(touched, "recording_id", "left_semi"), cfg)
-    if stores.store_exists(spark, store):
-        existing = spark.read.parquet(store)
-        max_id = existing.agg(F.max("id")).first()[0] or 0
-    else:
-        existing = None
-        max_id = 0
     fresh = sub.passages
-    ids = ms.passage_ids(fresh, sub.tracks, base=max_id + 1)
+    ids = ms.passage_ids(fresh, sub.tracks, base=stores.largest_id(spark, store) + 1)
     fresh = fresh.join(ids, STORE_KEY).withColumn("date", F.to_date("timestamp"))
-    if existing is None:
+    if not stores.store_exists(spark, store):
         stores.overwrite(fresh, store, partition_col="date")
     else:
+        existing = read_store(spark, store)
         old_dates = existing.join(touched, "recording_id", "left_semi").select("date")
-        dates = old_dates.unionByName(fresh.select("date")).distinct()
-        kept = (existing.join(dates, "date", "left_semi")
-                .join(touched, "recording_id", "left_anti"))
+        dates = old_dates.unionByName(fresh.select("date")).distinct().checkpoint(eager=True)
+        same_date = existing["date"].eqNullSafe(dates["date"])
+        kept = existing.join(dates, same_date, "left_semi").join(touched, "recording_id", "left_anti")
         merged = kept.unionByName(fresh.select(*existing.columns))
-        checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        # A date left without rows cannot be emptied by a dynamic overwrite;
-        # then the whole store is rewritten instead.
-        emptied = not dates.join(merged.select("date").distinct(), ["date"], "left_anti").isEmpty()
-        if emptied:
-            whole = existing.join(touched, "recording_id", "left_anti").unionByName(merged.select(*existing.columns))
-            stores.overwrite(whole.dropDuplicates(STORE_KEY), store, partition_col="date")
-        else:
-            previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                stores.overwrite(merged, store, partition_col="date")
-            finally:
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        stores.replace_partitions(merged, store, "date", dates)
     if new_mark is not None:
         write_high_water_mark(spark, state, new_mark)
-    return spark.read.parquet(store)
+    return read_store(spark, store)
 
 
 def merge_reuploaded_segments_at(spark: SparkSession, base_dir: str, store: str, state: str,

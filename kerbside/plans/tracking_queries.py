@@ -7,11 +7,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.operators import detections as det
 from kerbside.operators import measure as ms
 from kerbside.plans.pipeline import TrackingPipeline
+from kerbside.operators.segments import readable_segments
+from kerbside.session import fresh_location, materialize
+from kerbside.sources.stores import write_lines
 from kerbside.sources.tables import read_detections
 
 
@@ -106,9 +110,17 @@ def passage_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return ms.passage_ids(p.passages, p.tracks)
 
 
-def speed_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def speed_alerts(spark: SparkSession, base_dir: str, log: str | None = None) -> DataFrame:
+    """Speed alerts of all passages, also written to a text log, a line each."""
     p = _pipeline(spark, base_dir)
-    return ms.speed_alerts(p.passages, ms.track_ids(p.births), p.cfg)
+    alerts = materialize(ms.speed_alerts(p.passages, ms.track_ids(p.births), p.cfg), "alerts")
+    write_lines(alerts.select(F.col("message").alias("line")), log or fresh_location(spark, "speed_alerts.log"))
+    return alerts
+
+
+def track_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return ms.track_quality(p.tracks, readable_segments(p.current_segments, p.cfg))
 
 
 def recording_traffic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,9 +134,3 @@ def flush_open_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def per_segment_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _pipeline(spark, base_dir)
     return ms.per_segment_passages(p.fragments, p.videos, p.cfg)
-
-
-def passages_from_detections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The passages the processing job stores, without writing them."""
-    return _pipeline(spark, base_dir).passages
-

@@ -1,9 +1,8 @@
 """Stores the jobs write: the passage store, keyed tables and text logs.
 
 All stores are Parquet folders.  The passage store is partitioned by date
-and appended to idempotently: a rerun anti-joins its rows against the keys
-already stored in the dates it touches (partition pruning keeps that read
-small).  Keyed tables (the segment catalogue) are spread over hash buckets
+and appended to idempotently: a rerun anti-joins its rows against the stored
+keys, of which only the batch's range is read.  Keyed tables (the segment catalogue) are spread over hash buckets
 of the key and upserted by overwriting only the buckets a batch touches.
 """
 
@@ -26,39 +25,38 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def append_new_rows(rows: DataFrame, path: str, key: list, date_from: str = "timestamp",
-                    partition_col: str = "date") -> None:
-    """Append ``rows`` to a date-partitioned store, skipping stored keys.
+def new_rows(rows: DataFrame, path: str, key: list) -> DataFrame:
+    """The rows whose ``key`` the store does not hold yet.
 
-    Creates the store when absent.  Rows whose key is already stored are
-    left out, so rerunning a job (or replaying a batch after a crash) adds
-    nothing.  The existing keys are read only for the dates in ``rows``.
+    Only the key decides: a stored row stays known when its date changes.  The
+    store is read within the batch's range of the first key column, which
+    Parquet's statistics use to skip files.
     """
     spark = rows.sparkSession
-    rows = rows.withColumn(partition_col, F.to_date(F.col(date_from)))
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select(partition_col, *key)
-        rows = rows.join(stored, [partition_col, *key], "left_anti")
-    rows.write.mode("append").partitionBy(partition_col).parquet(path)
+    if not _exists(spark, path):
+        return rows
+    low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+    stored = spark.read.parquet(path).filter(F.col(key[0]).between(F.lit(low), F.lit(high)))
+    return rows.join(stored.select(*key), key, "left_anti")
 
 
-def append_and_return_new(rows: DataFrame, path: str, key: list, date_from: str = "timestamp",
-                          partition_col: str = "date") -> DataFrame:
-    """Like ``append_new_rows``, returning the rows this call added.
+def append_new_rows(rows: DataFrame, path: str, key: list, date_from: str | None = "timestamp") -> None:
+    """Append ``rows`` to a store, skipping stored keys, so a rerun adds nothing.
 
-    The new rows are materialised before the append, so the result does not
-    change once the store holds them (a follow-up step such as alerting sees
-    exactly the rows added by this run).
+    With ``date_from`` the store is partitioned by that column's date, and each
+    date's rows are gathered in a few tasks first, which keeps files large.
     """
-    from kerbside.session import materialize
-    spark = rows.sparkSession
-    rows = rows.withColumn(partition_col, F.to_date(F.col(date_from)))
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select(partition_col, *key)
-        rows = rows.join(stored, [partition_col, *key], "left_anti")
-    new = materialize(rows, "new-rows")
-    new.write.mode("append").partitionBy(partition_col).parquet(path)
-    return new
+    rows = new_rows(rows, path, key)
+    if date_from is None:
+        rows.write.mode("append").parquet(path)
+        return
+    rows = rows.withColumn("date", F.to_date(F.col(date_from)))
+    rows = rows.repartition("date", F.pmod(F.xxhash64(*key), F.lit(8)))
+    rows.write.mode("append").partitionBy("date").parquet(path)
+
+
+def largest_id(spark: SparkSession, path: str) -> int:
+    return (spark.read.parquet(path).agg(F.max("id")).first()[0] or 0) if _exists(spark, path) else 0
 
 
 def overwrite(rows: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -87,21 +85,15 @@ def upsert_by_key(rows: DataFrame, path: str, key: str, order: list, buckets: in
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     incoming = rows.withColumn("bucket", bucket)
     if _exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = incoming.select("bucket").distinct()
-        old = stored.join(touched, "bucket", "left_semi").select(*cols, "bucket")
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
+        old = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).select(*cols, "bucket")
         incoming = incoming.unionByName(old)
     best = F.max_by(F.struct(*cols), F.struct(*order))
     merged = (incoming.groupBy("bucket", key).agg(best.alias("r"))
               .select("r.*", "bucket"))
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -121,10 +113,6 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").text(path)
 
 
-def append_lines(lines: DataFrame, path: str) -> None:
-    lines.select("line").write.mode("append").text(path)
-
-
 def read_passages_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
                        lower_id: int, upper_id: int, partitions: int) -> DataFrame:
     """Read a passage table over JDBC in parallel ranges of ``id``."""
@@ -134,30 +122,24 @@ def read_passages_jdbc(spark: SparkSession, url: str, table: str, properties: di
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PASSAGE_LOG.fields])
 
 
-def replace_recordings(rows: DataFrame, path: str, recordings: DataFrame, rec_col: str = "recording_id") -> None:
-    """Make the store hold exactly ``rows`` for the given recordings.
+def replace_partitions(rows: DataFrame, path: str, column: str, touched: DataFrame) -> None:
+    """Make the store hold exactly ``rows`` in the partitions that ``touched`` lists.
 
-    The store is partitioned by recording; only the partitions of
-    ``recordings`` are rewritten (dynamic overwrite).  A recording left
-    without rows cannot be emptied that way, so then the whole store is
-    rewritten instead.
+    Other partitions keep their files.  An overwrite cannot empty a partition,
+    so one left without rows gets a single row that is null but for ``column``;
+    ``read_partitions`` leaves such rows out.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    if not _exists(spark, path):
-        rows.write.mode("overwrite").partitionBy(rec_col).parquet(path)
-        return
-    stored = spark.read.schema(rows.schema).parquet(path)
-    emptied = (stored.join(recordings, rec_col, "left_semi").select(rec_col).distinct()
-               .join(rows.select(rec_col).distinct(), rec_col, "left_anti"))
-    if not emptied.isEmpty():
-        whole = stored.join(recordings, rec_col, "left_anti").unionByName(rows.select(*stored.columns))
-        overwrite(whole, path, partition_col=rec_col)
-        return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(rec_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    left = rows.select(F.col(column).alias("_kept")).distinct()
+    emptied = touched.select(column).distinct().join(left, F.col(column).eqNullSafe(F.col("_kept")), "left_anti")
+    marks = emptied.select(*[F.col(column) if f.name == column else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in rows.schema.fields])
+    rows = rows.unionByName(marks).checkpoint(eager=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def read_partitions(spark: SparkSession, path: str, present: str, schema=None) -> DataFrame:
+    """Read such a store; ``present`` is a column that real rows always fill."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).filter(F.col(present).isNotNull())

@@ -89,5 +89,22 @@ def test_detector_runs_per_frame(spark):
     img = np.zeros((20, 20, 3), dtype=np.uint8)
     img[5:10, 5:12] = 200  # a bright block made up for the test
     df = frame_rows(spark, [(1, "s", 1, 20, 20, img.tobytes()), (1, "s", 2, 0, 0, b"")])
+    (box,) = fr.blob_detector()([img])
+    assert [b[2:] for b in box] == [(5, 5, 7, 5)]
+    # the job makes frames grey and blurs them before the detector sees them
+    kernel = fr.gaussian_kernel(15, 2.6)
+    (blurred,) = fr.blob_detector()([fr.grey_blur(img, kernel)])
     got = fr.detect_objects(df, fr.blob_detector).collect()
-    assert [(r["x"], r["y"], r["w"], r["h"], r["frame_no"]) for r in got] == [(5, 5, 7, 5, 1)]
+    assert [(r["x"], r["y"], r["w"], r["h"], r["frame_no"]) for r in got] == [(*b[2:], 1) for b in blurred]
+
+
+def test_pixels_are_not_shuffled(spark):
+    df = frame_rows(spark, [(1, "s", 1, 2, 2, bytes(12))])
+    plan = fr.preprocess_frames(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_detector_input_is_a_scaled_square(spark):
+    flat = np.full((3, 5, 3), 51, dtype=np.uint8)  # smaller than the blur
+    (row,) = fr.detector_input(frame_rows(spark, [(1, "s", 1, 3, 5, flat.tobytes()), (1, "s", 2, 0, 0, b"")])).collect()
+    assert len(row["values"]) == 608 * 608 and np.allclose(row["values"], 0.2)

@@ -21,15 +21,34 @@ def test_processing_job_rerun_adds_nothing(spark):
     store = tempfile.mkdtemp() + "/passages"
     alerts = tempfile.mkdtemp() + "/alerts"
     first = rows(J.process_segments_to_passages(spark, base, store=store, alerts=alerts))
-    n_alerts = spark.read.text(alerts).count()
+    n_alerts = spark.read.parquet(alerts).count()
     second = J.process_segments_to_passages(spark, base, store=store, alerts=alerts)
     assert rows(second) == first
-    assert spark.read.text(alerts).count() == n_alerts
+    assert spark.read.parquet(alerts).count() == n_alerts
     stored = spark.read.parquet(store)
     assert stored.select("id").distinct().count() == stored.count() == len(first)
     assert first == rows(TrackingPipeline.from_dir(spark, base).passages)
 
 
+def test_processing_reruns_keep_ids_and_restore_alerts(spark):
+    """Recordings without a videos row have no time; one arrives later, as does another recording."""
+    base = data_dir("sf0.001")
+    detections, segments, videos = read_detections(spark, base), read_segments(spark, base), read_videos(spark, base)
+    some = [r[0] for r in TrackingPipeline(detections, segments, videos).passages.select("recording_id").distinct().collect()]
+    part = detections.filter(F.col("recording_id") != some[0])
+    store, rejects = tempfile.mkdtemp() + "/store", tempfile.mkdtemp() + "/rejects"
+    run = lambda d, v, alerts: J.process_passages(d, segments, v, store, rejects, alerts)
+    first = run(part, videos.filter("false"), tempfile.mkdtemp() + "/alerts").count()
+    ids = {tuple(r) for r in spark.read.parquet(store).select(*ms.TRACK_KEY, "id").collect()}
+    assert run(part, videos.filter("false"), tempfile.mkdtemp() + "/alerts").count() == first
+    lost = tempfile.mkdtemp() + "/alerts"  # as after a crash between passages and alerts
+    whole = run(detections, videos, lost)
+    stored = spark.read.parquet(store).select(*ms.TRACK_KEY, "id")
+    assert stored.select("id").distinct().count() == stored.count() == whole.count()
+    assert ids <= {tuple(r) for r in stored.collect()}
+    assert spark.read.parquet(lost).count() == whole.filter("speed >= 130").count()
+
+
 def test_write_passages_rerun(spark):
     base = data_dir("sf0.001")
     store = tempfile.mkdtemp() + "/store"
