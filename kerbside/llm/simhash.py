@@ -74,7 +74,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """Fingerprint every text and group documents that links connect.
 
     Returns one row per document: ``row`` (its number in ``docs``),
-    ``doc_id``, ``fp`` and ``component_id``, the smallest id in its group.
+    ``doc_id``, ``fp``, ``group`` (a fingerprint that stands for the group) and
+    ``component_id``, the smallest id in it; ids may repeat, groups do not.
     Copies share a fingerprint, so links are sought between distinct ones
     only.  A null or blank text has fingerprint zero and links like any other;
     null ids never name a group unless it has no other; repeated rows stay; an
@@ -87,8 +88,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     roots = connected_components(close_pairs(classes, max_bits))
     rooted = classes.join(roots, classes.fp == roots.node, "left").select("fp", "low", F.coalesce("root", "fp").alias("root"))
     named = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    members = rooted.join(named, "root").select("fp", "component_id")
-    return prints.join(members, "fp").select("row", "doc_id", "fp", "component_id")
+    members = rooted.join(named, "root").select("fp", F.col("root").alias("group"), "component_id")
+    return prints.join(members, "fp").select("row", "doc_id", "fp", "group", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -96,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     row = free_name(docs, "row_number")
     groups = near_duplicates(docs, words, max_bits)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp"))).agg(first)
+    kept = groups.groupBy("group").agg(first)
     return (docs.withColumn(row, F.monotonically_increasing_id())
             .join(kept.select(F.col("first.row").alias(row)), row, "left_semi").drop(row))
 
