@@ -18,6 +18,8 @@ from kerbside.operators.tracking import REC, end_closed, rank_in_recording
 from kerbside.session import ship_package
 
 TRACK_KEY = [REC, "birth_frame", "birth_idx"]
+#: Neighbouring recording ids whose passage counts one task adds up.
+RECORDINGS_PER_BLOCK = 4096
 PASSAGE_COLS = TRACK_KEY + ["vehicle_type", "direction", "speed", "timestamp"]
 SUMMARY_COLS = TRACK_KEY + ["n_points", "n_zone", "vehicle_type", "direction", "speed", "timestamp",
                             "drop_reason"]
@@ -178,14 +180,18 @@ def passage_ids(measured: DataFrame, tracks: DataFrame, base: int = 1) -> DataFr
     """Stable 64-bit ids: recordings in id order, then birth order within one.
 
     The rank inside a recording is computed per segment with offsets (see
-    ``rank_in_recording``).  The offsets of whole recordings come from a
-    running sum over one row per recording.
+    ``rank_in_recording``).  The offsets of whole recordings are running sums
+    within blocks of neighbouring recording ids plus a running sum over blocks.
     """
     p = measured.select(*TRACK_KEY).join(tracks.select(*TRACK_KEY, F.col("seg_first_frame")), TRACK_KEY)
     ranked = rank_in_recording(p, "seg_first_frame", ["birth_frame", "birth_idx"], "_rank")
-    per_rec = ranked.groupBy(REC).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(REC).rowsBetween(Window.unboundedPreceding, -1)
-    rec_off = per_rec.select(REC, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_roff"))
+    per_rec = (ranked.groupBy(REC).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_block", F.floor(F.col(REC) / RECORDINGS_PER_BLOCK)))
+    per_block = per_rec.groupBy("_block").agg(F.sum("_n").alias("_n"))
+    before = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    block_off = per_block.select("_block", before(Window.orderBy("_block")).alias("_boff"))
+    rec_off = (per_rec.withColumn("_in_block", before(Window.partitionBy("_block").orderBy(REC)))
+               .join(block_off, "_block").select(REC, (F.col("_boff") + F.col("_in_block")).alias("_roff")))
     return (ranked.join(rec_off, REC)
             .select(*TRACK_KEY, (F.lit(base) + F.col("_roff") + F.col("_rank")).cast("long").alias("id")))
 

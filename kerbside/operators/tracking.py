@@ -473,39 +473,28 @@ def births_of(fragments: DataFrame) -> DataFrame:
 # Track ends
 # --------------------------------------------------------------------------
 
-def covered_frames(current_readable: DataFrame, frames: DataFrame, frame_col: str,
-                   block: int = 3000) -> DataFrame:
-    """Rows of ``frames`` whose ``frame_col`` lies in a readable segment of
-    the same recording.
-
-    Segments are spread over fixed blocks of frames, so the range test is an
-    equi-join on (recording, block) plus a residual, not a per-recording
-    theta join.
-    """
-    segs = (current_readable
-            .select(F.col("seg_recording_id").alias("_rec"), F.col("first_frame").alias("_lo"),
-                    F.col("last_frame").alias("_hi"))
-            .filter(F.col("_hi") >= F.col("_lo"))
-            .withColumn("_blk", F.explode(F.sequence(F.floor((F.col("_lo") - 1) / block),
-                                                     F.floor((F.col("_hi") - 1) / block)))))
-    probe = frames.withColumn("_blk", F.floor((F.col(frame_col) - 1) / block))
-    cond = ((probe[REC] == segs["_rec"]) & (probe["_blk"] == segs["_blk"])
-            & (probe[frame_col] >= segs["_lo"]) & (probe[frame_col] <= segs["_hi"]))
-    return probe.join(segs, cond, "left_semi").drop("_blk")
+#: Frames per block in which segments and track ends meet.
+END_BLOCK = 3000
 
 
 def end_closed(ends: DataFrame, current_readable: DataFrame, frame_col: str,
                seg_last_col: str) -> DataFrame:
     """Add ``closed``: true when the frame after the end lies in a readable
-    segment of the recording, so the track missed a frame and stopped."""
-    nxt = "_next_frame"
-    with_next = ends.withColumn(nxt, F.col(frame_col) + 1)
-    inside = with_next.filter(F.col(nxt) <= F.col(seg_last_col)).withColumn("closed", F.lit(True))
-    edge = with_next.filter(F.col(nxt) > F.col(seg_last_col))
-    covered = covered_frames(current_readable, edge, nxt).withColumn("closed", F.lit(True))
-    uncovered = edge.join(covered.select(REC, nxt).distinct(), [REC, nxt], "left_anti") \
-        .withColumn("closed", F.lit(False))
-    return inside.unionByName(covered).unionByName(uncovered).drop(nxt)
+    segment of the recording, so the track missed a frame and stopped.
+
+    Each fixed block of frames lists the few segments that reach into it, so
+    one equi-join on (recording, block) brings an end all ranges to test.
+    """
+    block = lambda frame: F.floor((frame - 1) / END_BLOCK)
+    ranges = (current_readable.filter(F.col("last_frame") >= F.col("first_frame"))
+              .select(F.col("seg_recording_id").alias(REC), F.struct("first_frame", "last_frame").alias("_range"),
+                      F.explode(F.sequence(block(F.col("first_frame")), block(F.col("last_frame")))).alias("_block"))
+              .groupBy(REC, "_block").agg(F.collect_set("_range").alias("_ranges")))
+    following = F.col(frame_col) + 1
+    covered = F.exists("_ranges", lambda r: following.between(r["first_frame"], r["last_frame"]))
+    return (ends.withColumn("_block", block(following)).join(ranges, [REC, "_block"], "left")
+            .withColumn("closed", (following <= F.col(seg_last_col)) | F.coalesce(covered, F.lit(False)))
+            .drop("_block", "_ranges"))
 
 
 # --------------------------------------------------------------------------
@@ -551,16 +540,12 @@ def expand_tracks(births: DataFrame, stitched: Stitched, fragment_points: DataFr
          .withColumn("cur_frame", F.col("birth_frame")).withColumn("cur_idx", F.col("birth_idx")))
     for k, jt in enumerate(stitched.jumps):
         bit = F.shiftright(F.col("t"), k).bitwiseAND(1) == 1
-        moving = b.filter(bit)
-        still = b.filter(~bit)
-        jt_r = jt.select(F.col(REC).alias("_r"), F.col("head_frame").alias("_f"), F.col("head_idx").alias("_i"),
-                         F.col("jump_frame").alias("_jf"), F.col("jump_idx").alias("_ji"))
-        cond = ((moving[REC] == jt_r["_r"]) & (moving["cur_frame"] == jt_r["_f"])
-                & (moving["cur_idx"] == jt_r["_i"]))
-        moved = (moving.join(jt_r, cond)
-                 .withColumn("cur_frame", F.col("_jf")).withColumn("cur_idx", F.col("_ji"))
-                 .drop("_r", "_f", "_i", "_jf", "_ji"))
-        b = still.unionByName(moved)
+        hop = jt.select(F.col(REC).alias("_r"), F.col("head_frame").alias("_f"), F.col("head_idx").alias("_i"),
+                        F.col("jump_frame").alias("_jf"), F.col("jump_idx").alias("_ji"))
+        cond = bit & (b[REC] == hop["_r"]) & (b["cur_frame"] == hop["_f"]) & (b["cur_idx"] == hop["_i"])
+        b = (b.join(hop, cond, "left")
+             .withColumns({"cur_frame": F.coalesce("_jf", "cur_frame"), "cur_idx": F.coalesce("_ji", "cur_idx")})
+             .drop("_r", "_f", "_i", "_jf", "_ji"))
     frag = (b.join(paths.select(F.col(REC), F.col("head_frame").alias("cur_frame"),
                                 F.col("head_idx").alias("cur_idx"), F.col("n_points").alias("suffix")),
                    [REC, "cur_frame", "cur_idx"])

@@ -93,6 +93,8 @@ class TrackingPipeline:
         return ms.passages(self.tracks)
 
     def assembled(self) -> DataFrame:
+        # the fragments and their points both start from the linked points
+        self.linked = materialize(self.linked, "linked")
         return tr.expand_tracks(self.births, self.stitched, self.fragment_points)
 
     def track_ends(self) -> DataFrame:

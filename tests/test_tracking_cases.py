@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from builders import START, detections, seg_name, segments, track, videos
+from kerbside.operators import tracking
 from kerbside.plans.pipeline import TrackingPipeline
 
 S1 = seg_name(1)
@@ -155,3 +156,16 @@ def test_per_segment_mode_cuts_at_boundaries(spark):
     got = per_segment_passages(p.fragments, p.videos).collect()
     assert [r["segment_name"] for r in got] == [s2]
     assert p.passages.count() == 1
+
+
+def test_expanding_tracks_adds_one_scan_per_round(spark):
+    key = "recording_id long, head_frame long, head_idx int"
+    table = lambda more: spark.createDataFrame([], f"{key}, {more}")
+    points = table("local_no int, segment_name string, frame long, det_idx int, cx double, cy double")
+    jump = table("jump_frame long, jump_idx int")
+    leaves = []
+    for rounds in (1, 3, 5):
+        stitched = tracking.Stitched(table("n_points int, n_segments int"), [jump] * rounds)
+        tracks = tracking.expand_tracks(table("class_id int"), stitched, points)
+        leaves.append(tracks._jdf.queryExecution().analyzed().collectLeaves().size())
+    assert leaves[1] - leaves[0] == leaves[2] - leaves[1] == 2
