@@ -131,12 +131,12 @@ def replace_partitions(rows: DataFrame, path: str, column: str, touched: DataFra
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
     left = rows.select(F.col(column).alias("_kept")).distinct()
     emptied = touched.select(column).distinct().join(left, F.col(column).eqNullSafe(F.col("_kept")), "left_anti")
     marks = emptied.select(*[F.col(column) if f.name == column else F.lit(None).cast(f.dataType).alias(f.name)
                              for f in rows.schema.fields])
-    rows = rows.unionByName(marks).checkpoint(eager=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    rows.unionByName(marks).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def read_partitions(spark: SparkSession, path: str, present: str, schema=None) -> DataFrame:
