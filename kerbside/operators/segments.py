@@ -9,7 +9,7 @@ name, chosen with a partial aggregation that tolerates hot names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
@@ -17,18 +17,21 @@ from kerbside.functions import names as nm
 from kerbside.functions import timeparts as tp
 
 
+def _upload_status() -> Column:
+    name = F.col("file_name")
+    return (F.when(name.isNull(), F.lit("missing_file"))
+            .when(~name.endswith(".mp4"), F.lit("not_mp4"))
+            .otherwise(F.lit("accepted")))
+
+
 def admit_videos(videos: DataFrame) -> DataFrame:
     """Upload rule as ``status`` and folder rule as ``folder_ok``.
 
     The upload rule needs a file whose name ends exactly in ``.mp4``; the
     folder rule accepts four video extensions in any case.
     """
-    name = F.col("file_name")
-    status = (F.when(name.isNull(), F.lit("missing_file"))
-              .when(~name.endswith(".mp4"), F.lit("not_mp4"))
-              .otherwise(F.lit("accepted")))
-    return videos.select("recording_id", "file_name", status.alias("status"),
-                         nm.folder_ok(name).alias("folder_ok"))
+    return videos.select("recording_id", "file_name", _upload_status().alias("status"),
+                         nm.folder_ok(F.col("file_name")).alias("folder_ok"))
 
 
 def _accepted_with_seconds(videos: DataFrame) -> DataFrame:
@@ -61,8 +64,8 @@ def plan_segments(videos: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
-def plan_nested_segments(videos: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Two-level plan: 500 s pieces, each cut into 120 s segments."""
+def plan_nested_segments(videos: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG, keep: tuple = ()) -> DataFrame:
+    """Two-level plan: 500 s pieces, each cut into 120 s segments; ``keep`` names further columns of ``videos``."""
     outer, inner = cfg.outer_segment_s, cfg.inner_segment_s
     v = _accepted_with_seconds(videos).withColumn("outer_count", _ceil_div(F.col("_d"), outer))
     v = v.withColumn("outer_no", F.explode(F.sequence(F.lit(1).cast("long"), F.col("outer_count"))))
@@ -81,19 +84,10 @@ def plan_nested_segments(videos: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG)
         F.col("outer_no").cast("int").alias("outer_no"), F.col("outer_count").cast("int").alias("outer_count"),
         F.col("inner_no").cast("int").alias("inner_no"), F.col("inner_count").cast("int").alias("inner_count"),
         start.cast("int").alias("start_s"), length.cast("int").alias("length_s"),
-        tp.ntz_plus_seconds(F.col("recording_start"), start).alias("segment_start"),
+        tp.ntz_plus_seconds(F.col("recording_start"), start).alias("segment_start"), *keep,
     )
 
 
-def latest_plan_per_name(plan: DataFrame, videos: DataFrame) -> DataFrame:
-    """One planned row per segment name: the latest upload wins, ties to the
-    larger recording id (an upload of the same file again replaces it)."""
-    cols = plan.columns
-    ranked = plan.join(videos.select("recording_id", "uploaded_at"), "recording_id")
-    best = F.max_by(F.struct(*cols), F.struct("uploaded_at", "recording_id"))
-    return ranked.groupBy("segment_name").agg(best.alias("r")).select("r.*").select(*cols)
-
-
 def upsert_segments(segments: DataFrame) -> DataFrame:
     """Current state of the segment store: one row per exact file name.
 
@@ -190,12 +184,10 @@ def recording_coverage(plan: DataFrame, current: DataFrame) -> DataFrame:
 def rejected_uploads(videos: DataFrame) -> DataFrame:
     """Uploads the upload rule turns away, with the reason."""
     d = F.col("duration_s")
-    reason = (F.when(F.col("status") != "accepted", F.col("status"))
+    reason = (F.when(_upload_status() != "accepted", _upload_status())
               .when(d.isNull(), F.lit("no_duration"))
               .when(F.floor(d) < 1, F.lit("too_short")))
-    admitted = admit_videos(videos).join(videos.select("recording_id", "duration_s"), "recording_id")
-    return (admitted.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("recording_id", "file_name", "reason"))
+    return videos.select("recording_id", "file_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 # DuckDB statements stating what the segment operators return, over views

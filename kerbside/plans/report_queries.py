@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
+from kerbside.operators import periods as P
 from kerbside.operators import reports as R
 from kerbside.session import fresh_location
 from kerbside.sources import stores
@@ -63,6 +64,14 @@ def traffic_by_hour_and_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.traffic_by_hour_and_type(read_passage_log(spark, base_dir))
 
 
+def busiest_hour_per_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.busiest_hour_per_date(read_passage_log(spark, base_dir))
+
+
+def slow_traffic_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.slow_traffic_periods(read_passage_log(spark, base_dir))
+
+
 def speed_quantiles_by_direction(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.speed_quantiles_by_direction(read_passage_log(spark, base_dir))
 

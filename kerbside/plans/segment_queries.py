@@ -32,11 +32,10 @@ def ingest_video_uploads(spark: SparkSession, base_dir: str, catalogue: str | No
     videos = read_videos(spark, base_dir)
     rejects = rejects or fresh_location(spark, "rejected_uploads")
     sg.rejected_uploads(videos).write.mode("append").parquet(rejects)
-    plan = sg.plan_nested_segments(videos, cfg)
-    ranked = plan.join(videos.select("recording_id", "uploaded_at"), "recording_id")
+    plan = sg.plan_nested_segments(videos, cfg, keep=("uploaded_at",))
     catalogue = catalogue or fresh_location(spark, "segment_catalogue")
-    stores.upsert_by_key(ranked, catalogue, "segment_name", ["uploaded_at", "recording_id"])
-    return stores.read_keyed(spark, catalogue).select(*plan.columns)
+    stores.upsert_by_key(plan, catalogue, "segment_name", ["uploaded_at", "recording_id"])
+    return stores.read_keyed(spark, catalogue).select(*plan.drop("uploaded_at").columns)
 
 
 def upsert_segments(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from conftest import data_dir
 from kerbside.operators import segments as sg
 from kerbside.plans import segment_queries as SQ
 from kerbside.sources.tables import read_segments, read_videos
+from kerbside.streaming import uploads as up
 
 
 def nested_plan(videos: pd.DataFrame) -> pd.DataFrame:
@@ -51,6 +52,24 @@ def test_catalogue_keeps_latest_upload_per_name(spark, base):
     assert rejected == set(videos["recording_id"]) - admitted
 
 
+def test_upload_stream_equals_the_job_over_all_uploads(spark, base):
+    """Latest uploads first, some delivered twice, with a restart in between."""
+    videos = read_videos(spark, base)
+    rows = sorted(videos.collect(), key=lambda r: r["uploaded_at"], reverse=True)
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    places = out + "/catalogue", out + "/rejects", out + "/checkpoint"
+    half = len(rows) // 2
+    for part, chunk in enumerate((rows[:half + 3], rows[half:])):
+        spark.createDataFrame(chunk, videos.schema).coalesce(1).write.parquet(f"{folder}/part={part}")
+        stream = spark.readStream.schema(videos.schema).option("recursiveFileLookup", "true").parquet(folder)
+        up.stream_uploads(stream, *places)
+    rejects = tempfile.mkdtemp() + "/rejects"
+    want = SQ.ingest_video_uploads(spark, base, rejects=rejects)
+    assert sorted(map(tuple, up.read_catalogue(spark, places[0]).collect())) == sorted(map(tuple, want.collect()))
+    ids = lambda path: [r["recording_id"] for r in spark.read.parquet(path).collect()]
+    assert sorted(ids(places[1])) == sorted(set(ids(rejects)))
+
+
 def test_coverage_counts(spark, base):
     videos = pd.read_parquet(f"{base}/videos.parquet")
     segments = pd.read_parquet(f"{base}/segments.parquet")

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
+from kerbside.operators import periods as P
 from kerbside.operators import reports as R
 from kerbside.sources.tables import read_passage_log
 
@@ -22,6 +23,8 @@ PAIRS = [
     (R.speed_alert_lines, R.SPEED_ALERT_LINES_SQL),
     (R.dedupe_passages, R.DEDUPE_PASSAGES_SQL),
     (R.traffic_by_hour_and_type, R.TRAFFIC_BY_HOUR_AND_TYPE_SQL),
+    (P.busiest_hour_per_date, P.BUSIEST_HOUR_PER_DATE_SQL),
+    (P.slow_traffic_periods, P.SLOW_TRAFFIC_PERIODS_SQL),
 ]
 
 
