@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.operators import detections as det
 from kerbside.operators import measure as ms
+from kerbside.operators import vehicles as vh
 from kerbside.plans.pipeline import TrackingPipeline
 from kerbside.operators.segments import readable_segments
 from kerbside.session import fresh_location, materialize
@@ -134,3 +135,8 @@ def flush_open_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def per_segment_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _pipeline(spark, base_dir)
     return ms.per_segment_passages(p.fragments, p.videos, p.cfg)
+
+
+def distinct_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles with a passage, each counted once however many tracks it left."""
+    return vh.distinct_vehicles(_pipeline(spark, base_dir).tracks)
