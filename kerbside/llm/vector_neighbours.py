@@ -3,15 +3,16 @@
 Every vector keeps a short list of its nearest neighbours.  The lists start
 from vectors that lie close on random projections and improve by the rule that
 a neighbour's neighbour is likely a neighbour.  Links are the pairs at or above
-the threshold; where they connect more vectors than a list holds, the list is
-enlarged to the whole connected component, compared block by block.  A fixed
-number of vectors is compared with all others to measure recall, and the search
-goes on from new projections while it is too low.
+the threshold, and they join vectors to components.  Where links fill a whole
+list there may be more of them, so these vectors search again, now outside their
+own component, until no list is full of links.  The links within a component are
+then counted exactly, block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -72,7 +73,7 @@ def _edges(u, v, cosine) -> pd.DataFrame:
 
 
 def first_neighbours(nodes: DataFrame, seed: int) -> DataFrame:
-    """For each vector the nearest of those next to it on one random projection."""
+    """For each vector the nearest of those next to it on one random projection, outside its own ``home``."""
 
     @F.pandas_udf("double")
     def projected(vectors: pd.Series) -> pd.Series:
@@ -83,17 +84,19 @@ def first_neighbours(nodes: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
             for _, same in rows.groupby("space", sort=False):
-                ids, m = same["node"].to_numpy(), _stack(same["vector"].tolist())
+                ids, home, m = same["node"].to_numpy(), same["home"].to_numpy(), _stack(same["vector"].tolist())
                 for at in range(0, len(ids), REACH):
                     low, high = max(0, at - REACH), min(len(ids), at + 2 * REACH)
                     near = m[at:at + REACH] @ m[low:high].T
-                    near[np.arange(len(near)), np.arange(len(near)) + at - low] = -2
-                    best = np.argsort(-near, axis=1)[:, :min(NEIGHBOURS, high - low - 1)]
-                    yield _edges(np.repeat(ids[at:at + REACH], best.shape[1]), ids[low:high][best].ravel(), np.take_along_axis(near, best, 1).ravel())
+                    near[home[at:at + REACH, None] == home[None, low:high]] = -2
+                    best = np.argsort(-near, axis=1)[:, :NEIGHBOURS]
+                    cosine = np.take_along_axis(near, best, 1)
+                    a, b = np.nonzero(cosine > -2)
+                    yield _edges(ids[at + a], ids[low + best[a, b]], cosine[a, b])
             held = rows.tail(REACH)
 
-    return (nodes.select("space", "node", "vector", projected("vector").alias("place")).repartitionByRange("space", "place")
-            .sortWithinPartitions("space", "place").select("space", "node", "vector").mapInPandas(neighbours, EDGES))
+    return (nodes.select("space", "node", "home", "vector", projected("vector").alias("place")).repartitionByRange("space", "place")
+            .sortWithinPartitions("space", "place").select("space", "node", "home", "vector").mapInPandas(neighbours, EDGES))
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
@@ -104,15 +107,15 @@ def _nearest(edges: DataFrame) -> DataFrame:
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the vectors around one vector with each other and propose better neighbours."""
+    """Compare the vectors around one vector with each other and propose better neighbours of another ``home``."""
     for batch in batches:
         found = []
-        for ids, fresh, worst, vectors in zip(batch["ids"], batch["fresh"], batch["worst"], batch["vectors"]):
-            m = _stack(list(vectors))
+        for ids, homes, fresh, worst, vectors in zip(*(batch[c] for c in ("ids", "homes", "fresh", "worst", "vectors"))):
+            m, homes = _stack(list(vectors)), np.asarray(homes)
             near = m @ m.T
             fresh = np.asarray(fresh, bool)
             near[~(fresh[:, None] | fresh[None, :])] = -2
-            near[np.asarray(ids)[:, None] == np.asarray(ids)[None, :]] = -2
+            near[homes[:, None] == homes[None, :]] = -2
             best = np.argsort(-near, axis=1)[:, :PROPOSALS]
             cosine = np.take_along_axis(near, best, 1)
             a, b = np.nonzero(cosine > np.asarray(worst)[:, None])
@@ -120,24 +123,30 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(found) if found else _edges([], [], [])
 
 
-def descend(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Refine neighbour lists through meetings of neighbours until they settle."""
+def descend(nodes: DataFrame, edges: DataFrame, links: DataFrame) -> DataFrame:
+    """Refine neighbour lists through meetings of neighbours until they settle.
+
+    Vectors that known ``links`` lead to join the meetings, so that what one
+    vector of a component finds outside reaches the others.
+    """
     lists = materialize(_nearest(edges), "neighbours")
-    total = lists.count()
+    joined = links.join(nodes.select(F.col("node").alias("u")), "u", "left_semi").select("u", "v", F.lit(False).alias("fresh"))
     for _ in range(ROUNDS):
         back = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
         reverse = (lists.select(F.col("v").alias("u"), F.col("u").alias("v"), "cosine", "fresh")
                    .withColumn("rank", F.row_number().over(back)).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
-        around = (lists.unionByName(reverse).groupBy("u", "v").agg(F.max("fresh").alias("fresh"))
+        around = (lists.unionByName(reverse).select("u", "v", "fresh").unionByName(joined).groupBy("u", "v").agg(F.max("fresh").alias("fresh"))
                   .unionByName(lists.groupBy("u").agg(F.max("fresh").alias("fresh")).withColumn("v", F.col("u"))))
         worst = lists.groupBy("u").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("cosine")).otherwise(-1.5).alias("worst"))
-        guests = nodes.select(F.col("node").alias("v"), "vector").join(worst.withColumnRenamed("u", "v"), "v")
-        met = (around.join(guests, "v").groupBy("u").agg(F.collect_list(F.struct("v", "fresh", "worst", "vector")).alias("g"))
+        guests = (nodes.select(F.col("node").alias("v"), "home", "vector").join(worst.withColumnRenamed("u", "v"), "v", "left")
+                  .withColumn("worst", F.coalesce("worst", F.lit(-1.5))))
+        met = (around.join(guests, "v").groupBy("u").agg(F.collect_list(F.struct("v", "home", "fresh", "worst", "vector")).alias("g"))
                .where(F.exists("g", lambda x: x["fresh"]))
-               .select(F.col("g.v").alias("ids"), F.col("g.fresh").alias("fresh"), F.col("g.worst").alias("worst"), F.col("g.vector").alias("vectors")))
+               .select(F.col("g.v").alias("ids"), F.col("g.home").alias("homes"), F.col("g.fresh").alias("fresh"), F.col("g.worst").alias("worst"), F.col("g.vector").alias("vectors")))
         proposed = met.mapInPandas(_meet, EDGES).withColumn("fresh", F.lit(True))
         lists = materialize(_nearest(lists.withColumn("fresh", F.lit(False)).unionByName(proposed)), "neighbours")
-        if lists.where("fresh").count() <= SETTLED * total:
+        changed, total = lists.agg(F.count_if("fresh"), F.count("*")).first()
+        if changed <= SETTLED * total:
             break
     return lists
 
@@ -195,20 +204,28 @@ def link_vectors(vectors: DataFrame, least: float = THRESHOLD) -> DataFrame:
     ship_package(vectors.sparkSession)
     vectors = vectors.select("vec_id", "embedding", "label")
     nodes = materialize(distinct_vectors(vectors), "vectors")
-    edges = nodes.sparkSession.createDataFrame([], EDGES + ", fresh boolean")
     audited = materialize(audit(nodes, least), "audit")
-    for search in range(SEARCHES):
-        for p in range(PROJECTIONS):
-            edges = edges.unionByName(first_neighbours(nodes, search * PROJECTIONS + p).withColumn("fresh", F.lit(True)))
-        edges = descend(nodes, edges)
-        roots = materialize(connected_components(edges.where(F.col("cosine") >= least)), "roots")
+    links = nodes.sparkSession.createDataFrame([], EDGES)
+    seeking, seed, searches = nodes.withColumn("home", F.col("node")), 0, 0
+    while True:
+        edges = reduce(DataFrame.unionByName, [first_neighbours(seeking, seed + p) for p in range(PROJECTIONS)])
+        lists = descend(seeking, edges.withColumn("fresh", F.lit(True)), links)
+        seed, searches = seed + PROJECTIONS, searches + 1
+        links = links.unionByName(lists.where(F.col("cosine") >= least).select("u", "v", "cosine"))
+        roots = materialize(connected_components(links), "roots")
         known = roots.select(F.col("node").alias("u"), "root").join(audited, "u", "right")
         known = known.join(roots.select(F.col("node").alias("v"), F.col("root").alias("other")), "v", "left")
         found, total = known.agg(F.count_if(F.col("root") == F.col("other")), F.count("*")).first()
-        if found >= RECALL * total:
-            break
-    links = count_links(nodes, roots, least)
-    rooted = nodes.select("node", "label", "embedding", "copies").join(roots, "node", "left").join(links, "node", "left").select(
+        seeking = nodes.join(roots, "node", "left").withColumn("home", F.coalesce("root", "node")).drop("root")
+        if found >= RECALL * total or searches >= SEARCHES:
+            # a link is still unseen only if the lists of both its ends are full of closer ones
+            full = lists.groupBy("u").agg(F.min("cosine").alias("worst"), F.count("*").alias("n")).where((F.col("n") >= NEIGHBOURS) & (F.col("worst") >= least))
+            seeking = materialize(seeking.join(full.select(F.col("u").alias("node")), "node", "left_semi"), "seeking")
+            if seeking.groupBy("space").agg(F.count_distinct("home").alias("homes")).where("homes > 1").isEmpty():
+                break
+    roots = materialize(connected_components(links.unionByName(audited)), "roots")
+    counted = count_links(nodes, roots, least)
+    rooted = nodes.select("node", "label", "embedding", "copies").join(roots, "node", "left").join(counted, "node", "left").select(
         "label", "embedding", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     placed = materialize(vectors.join(rooted, ["label", "embedding"], "left").select("vec_id", "root", "n_links"), "placed")
     lowest = placed.where("root is not null").groupBy("root").agg(F.min("vec_id").alias("low"))
