@@ -6,11 +6,15 @@ a neighbour's neighbour is likely a neighbour.  Links are the pairs at or above
 the threshold, and they join vectors to components.  Where links fill a whole
 list there may be more of them, so these vectors search again, now outside their
 own component, until no list is full of links.  The links within a component are
-then counted exactly, block by block.
+then counted exactly, block by block.  Some vectors are compared with all others
+to measure recall, and the search goes on from new projections while it is too
+low; if it stays so, that is an error.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -30,13 +34,12 @@ PROJECTIONS = 3
 REACH = 64
 #: Candidates that one meeting of neighbours may propose to a vector at once; later rounds bring the rest.
 PROPOSALS = 5
-#: The descent ends when fewer than this share of all list entries change, or after so many rounds.
+#: The descent ends when fewer than this share of all list entries change.
 SETTLED = 0.002
-ROUNDS = 6
-#: Vectors compared with all others, the share of their links that must have been found, and the searches at most.
-AUDITED = 256
+#: Vectors compared with all others, the share of their links that must have been found, and the searches until then at most.
+AUDITED = 4096
 RECALL = 0.98
-SEARCHES = 4
+SEARCHES = 12
 #: Vectors of a component that are compared at once.
 BLOCK = 512
 EDGES = "u long, v long, cosine double"
@@ -72,12 +75,25 @@ def _edges(u, v, cosine) -> pd.DataFrame:
     return pd.DataFrame({"u": u, "v": v, "cosine": cosine})
 
 
-def first_neighbours(nodes: DataFrame, seed: int) -> DataFrame:
-    """For each vector the nearest of those next to it on one random projection, outside its own ``home``."""
+def first_neighbours(nodes: DataFrame, seed: int, size: int) -> DataFrame:
+    """For each vector the nearest of those next to it in one random order, outside its own ``home``.
 
-    @F.pandas_udf("double")
-    def projected(vectors: pd.Series) -> pd.Series:
-        return pd.Series([float(v @ np.random.default_rng(seed).standard_normal(len(v))) for v in map(np.frombuffer, vectors)])
+    The order is by the signs of random projections, then by one more.  There
+    are as many signs as leave about ``REACH`` of the ``size`` vectors with the same
+    ones, so close vectors stay close in the order of a large table.
+    """
+    signs = max(0, math.ceil(math.log2(max(size, 1) / REACH)))
+
+    @F.pandas_udf("cell long, place double")
+    def projected(vectors: pd.Series) -> pd.DataFrame:
+        axes: dict[int, np.ndarray] = {}
+        found = []
+        for v in map(np.frombuffer, vectors):
+            if len(v) not in axes:
+                axes[len(v)] = np.random.default_rng(seed).standard_normal((signs + 1, len(v)))
+            *sides, place = axes[len(v)] @ v
+            found.append((sum(1 << i for i, x in enumerate(sides) if x > 0), place))
+        return pd.DataFrame(found, columns=["cell", "place"])
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -95,8 +111,8 @@ def first_neighbours(nodes: DataFrame, seed: int) -> DataFrame:
                     yield _edges(ids[at + a], ids[low + best[a, b]], cosine[a, b])
             held = rows.tail(REACH)
 
-    return (nodes.select("space", "node", "home", "vector", projected("vector").alias("place")).repartitionByRange("space", "place")
-            .sortWithinPartitions("space", "place").select("space", "node", "home", "vector").mapInPandas(neighbours, EDGES))
+    return (nodes.select("space", "node", "home", "vector", projected("vector").alias("at")).repartitionByRange("space", "at.cell", "at.place")
+            .sortWithinPartitions("space", "at.cell", "at.place").select("space", "node", "home", "vector").mapInPandas(neighbours, EDGES))
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
@@ -123,15 +139,16 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(found) if found else _edges([], [], [])
 
 
-def descend(nodes: DataFrame, edges: DataFrame, links: DataFrame) -> DataFrame:
+def descend(nodes: DataFrame, edges: DataFrame, links: DataFrame, size: int) -> DataFrame:
     """Refine neighbour lists through meetings of neighbours until they settle.
 
     Vectors that known ``links`` lead to join the meetings, so that what one
-    vector of a component finds outside reaches the others.
+    vector of a component finds outside reaches the others.  News travels one step
+    a round, so the most rounds follow the logarithm of ``size``, the number of vectors.
     """
     lists = materialize(_nearest(edges), "neighbours")
     joined = links.join(nodes.select(F.col("node").alias("u")), "u", "left_semi").select("u", "v", F.lit(False).alias("fresh"))
-    for _ in range(ROUNDS):
+    for _ in range(max(6, math.ceil(math.log2(max(size, 1))))):
         back = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
         reverse = (lists.select(F.col("v").alias("u"), F.col("u").alias("v"), "cosine", "fresh")
                    .withColumn("rank", F.row_number().over(back)).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
@@ -152,20 +169,41 @@ def descend(nodes: DataFrame, edges: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def audit(nodes: DataFrame, least: float) -> DataFrame:
-    """All links of ``AUDITED`` vectors, chosen by a hash, by comparison with every vector."""
-    chosen = nodes.orderBy(F.xxhash64("vector"), "node").limit(AUDITED).select("node", "space", "vector").toPandas()
-    shared = nodes.sparkSession.sparkContext.broadcast({k: (g["node"].to_numpy(), _stack(g["vector"].tolist())) for k, g in chosen.groupby("space")})
+    """The links of ``AUDITED`` vectors, chosen by a hash, by comparison with every vector.
+
+    ``nodes`` have their component as ``home``.  Returns, in parts, the number of
+    ``links`` of ``u`` into a component, one end ``v`` of them, and whether that
+    component is its own (``found``).
+    """
+    chosen = nodes.orderBy(F.xxhash64("vector"), "node").limit(AUDITED).select("node", "space", "home", "vector").toPandas()
+    shared = nodes.sparkSession.sparkContext.broadcast(
+        {k: (g["node"].to_numpy(), g["home"].to_numpy(), _stack(g["vector"].tolist())) for k, g in chosen.groupby("space")})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for space, same in batch.groupby("space"):
-                if space in shared.value:
-                    ids, m = shared.value[space]
-                    cosine = m @ _stack(same["vector"].tolist()).T
-                    a, b = np.nonzero(cosine >= least)
-                    yield _edges(ids[a], same["node"].to_numpy()[b], cosine[a, b])
+                if space not in shared.value:
+                    continue
+                ids, homes, m = shared.value[space]
+                for at in range(0, len(same), BLOCK):
+                    part = same.iloc[at:at + BLOCK]
+                    others, theirs = part["node"].to_numpy(), part["home"].to_numpy()
+                    a, b = np.nonzero((m @ _stack(part["vector"].tolist()).T >= least) & (ids[:, None] != others[None, :]))
+                    links = pd.DataFrame({"u": ids[a], "v": others[b], "home": theirs[b], "found": homes[a] == theirs[b]})
+                    yield links.groupby(["u", "home", "found"], as_index=False).agg(v=("v", "min"), links=("v", "size"))[["u", "v", "links", "found"]]
 
-    return nodes.select("space", "node", "vector").mapInPandas(compare, EDGES).where("u <> v")
+    return nodes.select("space", "node", "home", "vector").mapInPandas(compare, "u long, v long, links long, found boolean")
+
+
+def recall(audited: DataFrame) -> float:
+    """The share of its links that a vector has found, on average.
+
+    Vectors with few links and those with more than a list holds are averaged
+    apart, and the lower value counts, so a large group does not hide missed pairs.
+    """
+    each = audited.groupBy("u").agg(F.sum("links").alias("links"), F.sum(F.when(F.col("found"), F.col("links")).otherwise(0)).alias("found"))
+    shares = each.groupBy(F.col("links") > NEIGHBOURS).agg(F.avg(F.col("found") / F.col("links")).alias("share")).collect()
+    return min((r.share for r in shares), default=1.0)
 
 
 def count_links(nodes: DataFrame, roots: DataFrame, least: float) -> DataFrame:
@@ -204,26 +242,30 @@ def link_vectors(vectors: DataFrame, least: float = THRESHOLD) -> DataFrame:
     ship_package(vectors.sparkSession)
     vectors = vectors.select("vec_id", "embedding", "label")
     nodes = materialize(distinct_vectors(vectors), "vectors")
-    audited = materialize(audit(nodes, least), "audit")
-    links = nodes.sparkSession.createDataFrame([], EDGES)
-    seeking, seed, searches = nodes.withColumn("home", F.col("node")), 0, 0
-    while True:
-        edges = reduce(DataFrame.unionByName, [first_neighbours(seeking, seed + p) for p in range(PROJECTIONS)])
-        lists = descend(seeking, edges.withColumn("fresh", F.lit(True)), links)
-        seed, searches = seed + PROJECTIONS, searches + 1
-        links = links.unionByName(lists.where(F.col("cosine") >= least).select("u", "v", "cosine"))
+    size = nodes.count()
+    links = nodes.sparkSession.createDataFrame([], EDGES).select("u", "v")
+    seeking, audits = nodes.withColumn("home", F.col("node")), 0
+    for search in itertools.count():
+        edges = reduce(DataFrame.unionByName, [first_neighbours(seeking, search * PROJECTIONS + p, size) for p in range(PROJECTIONS)])
+        lists = descend(seeking, edges.withColumn("fresh", F.lit(True)), links, size)
+        links = links.unionByName(lists.where(F.col("cosine") >= least).select("u", "v"))
         roots = materialize(connected_components(links), "roots")
-        known = roots.select(F.col("node").alias("u"), "root").join(audited, "u", "right")
-        known = known.join(roots.select(F.col("node").alias("v"), F.col("root").alias("other")), "v", "left")
-        found, total = known.agg(F.count_if(F.col("root") == F.col("other")), F.count("*")).first()
-        seeking = nodes.join(roots, "node", "left").withColumn("home", F.coalesce("root", "node")).drop("root")
-        if found >= RECALL * total or searches >= SEARCHES:
-            # a link is still unseen only if the lists of both its ends are full of closer ones
-            full = lists.groupBy("u").agg(F.min("cosine").alias("worst"), F.count("*").alias("n")).where((F.col("n") >= NEIGHBOURS) & (F.col("worst") >= least))
-            seeking = materialize(seeking.join(full.select(F.col("u").alias("node")), "node", "left_semi"), "seeking")
-            if seeking.groupBy("space").agg(F.count_distinct("home").alias("homes")).where("homes > 1").isEmpty():
-                break
-    roots = materialize(connected_components(links.unionByName(audited)), "roots")
+        everyone = materialize(nodes.join(roots, "node", "left").withColumn("home", F.coalesce("root", "node")).drop("root"), "homes")
+        # a link is still unseen only if the lists of both its ends are full of closer ones
+        full = lists.groupBy(F.col("u").alias("node")).agg(F.min("cosine").alias("worst"), F.count("*").alias("n"))
+        seeking = materialize(everyone.join(full.where((F.col("n") >= NEIGHBOURS) & (F.col("worst") >= least)), "node", "left_semi"), "seeking")
+        if not seeking.groupBy("space").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high").isEmpty():
+            continue
+        audited, audits = materialize(audit(everyone, least), "audit"), audits + 1
+        share = recall(audited)
+        if share >= RECALL:
+            break
+        if audits >= SEARCHES:
+            raise RuntimeError(f"{search + 1} searches found only {share:.1%} of the links")
+        seeking = everyone
+    missed = audited.where("not found").select("u", "v")
+    if not missed.isEmpty():
+        roots = materialize(connected_components(links.unionByName(missed)), "roots")
     counted = count_links(nodes, roots, least)
     rooted = nodes.select("node", "label", "embedding", "copies").join(roots, "node", "left").join(counted, "node", "left").select(
         "label", "embedding", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
