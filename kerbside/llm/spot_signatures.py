@@ -2,8 +2,10 @@
 
 A spot is a common word, the anchor, together with the next content words after
 it.  Boilerplate such as menus has few of them, running prose has many, so the
-set of a text's spots follows what it says.  The fingerprint is that whole set,
-hashed; two fingerprints compare by the Jaccard similarity of their sets.
+set of a text's spots follows what it says.  Chains of any words, chosen by their
+hash, join them, so that short texts and texts without an anchor have spots too and
+compare with all others.  The fingerprint is that whole set, hashed; two
+fingerprints compare by the Jaccard similarity of their sets.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ el los las una unos del y es con para por su al lo se no
 """.split())
 #: Content words in a chain.
 CHAIN = 2
-#: In texts of fewer code points, and in texts without an anchor, a spot begins at every word.
-SHORT_TEXT = 1000
+#: Chains of any words in a fingerprint: those with the smallest hashes, which in a short text are all.
+WORD_SPOTS = 160
 WORD = re.compile(r"\w+")
 SIMILARITY = 0.8
 
@@ -45,10 +47,9 @@ def spots(text: str | None, chain: int = CHAIN) -> np.ndarray:
             begins.append((word, len(content)))
         else:
             content.append(word)
-    if len(text or "") < SHORT_TEXT or not begins or not content:
-        content = words
-        begins = [("", i) for i in range(len(words))]
-    found = {crc32(" ".join((anchor, *content[i:i + chain])).encode("utf-8", "replace")) for anchor, i in begins}
+    hashed = lambda *chained: crc32(" ".join(chained).encode("utf-8", "replace"))
+    found = {hashed(anchor, *content[i:i + chain]) for anchor, i in begins}
+    found.update(sorted({hashed("", *words[i:i + chain]) for i in range(len(words))})[:WORD_SPOTS])
     return np.sort(np.fromiter(found, "<u4", len(found)))
 
 
