@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.tables import free_name, read_table, remainder
@@ -22,7 +22,7 @@ from kerbside.session import ship_package
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Labelled documents per language, about, that the models are fitted to.
+#: Different labelled texts per language that the models are fitted to.
 EXAMPLES = 500
 #: Characters with a symbol of their own; all other letters share the last symbol.
 SYMBOLS = 250
@@ -170,14 +170,18 @@ def train(examples: dict[str, list[str]]) -> LanguageModels:
 
 
 def train_on(labelled: DataFrame, examples: int = EXAMPLES) -> LanguageModels:
-    """Fit to about ``examples`` documents (``text``, ``lang``) of each language, chosen by a hash of the text."""
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.abs(F.xxhash64("text") % 1_000_000).alias("draw"))
-    shares = {r.lang: examples / r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    chosen = F.lit(False)
-    for language, share in shares.items():
-        chosen = chosen | ((F.col("lang") == language) & (F.col("draw") < int(min(share, 1) * 1_000_000)))
-    texts: dict[str, list[str]] = {k: [] for k in shares}
-    for r in labelled.where(chosen).select("lang", "text").orderBy("draw", "text").limit(2 * examples * max(len(shares), 1)).collect():
+    """Fit to ``examples`` different texts (``text``, ``lang``) of each language, or all if it has fewer: those with the smallest hashes."""
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
+    # a bound that about twice as many texts pass keeps the exact choice small
+    bounds = {k: -(1 << 63) + (2 * examples + 100 << 64) // n for k, n in sizes.items() if n > 2 * examples + 100}
+    chosen = ~F.col("lang").isin(*bounds)
+    for language, bound in bounds.items():
+        chosen = chosen | ((F.col("lang") == language) & (F.col("draw") < bound))
+    smallest = Window.partitionBy("lang").orderBy("draw", "text")
+    rows = labelled.where(chosen).distinct().withColumn("rank", F.row_number().over(smallest)).where(F.col("rank") <= examples)
+    texts: dict[str, list[str]] = {k: [] for k in sizes}
+    for r in rows.orderBy("lang", "rank").select("lang", "text").collect():
         texts[r.lang].append(r.text)
     return train(texts)
 
