@@ -29,8 +29,13 @@ INFERRED = "format"
 #: A cheap test for the words that may open an assignment.
 OPENERS = ("passw", "secret", "token", "api")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+#: Characters of the shortest credential that an assignment shows, and so of the shortest that a format can be learned from.
+SHORTEST = 6
 #: Whole runs of the characters that credentials consist of.
-RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST)
+#: What may stand between a credential and its surroundings within a run.
+PARTS = (re.compile(r"[^=]+"), re.compile(r"[^=/]+"))
+OUTER = "+/_.=-"
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
@@ -47,6 +52,17 @@ UNSEEN = 1e-6
 SPANS = "array<struct<start:int,stop:int,kind:string,value:string>>"
 
 
+def parts_of(text: str, start: int, stop: int) -> list[tuple[int, int]]:
+    """A run and its parts between ``=`` and ``/``, each also without outer punctuation, the longest first."""
+    wholes = {(start, stop), *((m.start(), m.end()) for p in PARTS for m in p.finditer(text, start, stop))}
+    found = set(wholes)
+    for a, b in wholes:
+        left = b - len(text[a:b].lstrip(OUTER))
+        right = a + len(text[a:b].rstrip(OUTER))
+        found |= {(left, b), (a, right), (left, right)}
+    return sorted((s for s in found if s[1] - s[0] >= SHORTEST), key=lambda s: (s[0] - s[1], s[0]))
+
+
 def find_spans(text: str | None) -> tuple[list, list]:
     """Spans ``(start, stop, kind, value)`` of the fixed patterns, and all other candidates."""
     text = text or ""
@@ -54,7 +70,7 @@ def find_spans(text: str | None) -> tuple[list, list]:
     found = []
     lower = text.lower()
     if any(word in lower for word in OPENERS):
-        found += [(m.start(), m.end(), "assign", m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [(m.start(), m.end(), "assign", m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST]
     for kind, pattern in (("access", ACCESS), ("hex", HEX)):
         found += [(m.start(), m.end(), kind, m[0]) for a, b in runs for m in pattern.finditer(text, a, b)]
     found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
@@ -64,7 +80,7 @@ def find_spans(text: str | None) -> tuple[list, list]:
             reach = max(reach, found[at][1])
             at += 1
         if reach <= a and MIXED.match(text[a:b]):
-            rest.append((a, b, INFERRED, text[a:b]))
+            rest += [(c, d, INFERRED, text[c:d]) for c, d in parts_of(text, a, b) if MIXED.match(text[c:d])]
     return found, rest
 
 
@@ -216,15 +232,25 @@ def scan_secrets(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     formats, ordinary = learn_formats(found, examples)
 
     @F.pandas_udf("array<boolean>")
-    def fits(values: pd.Series) -> pd.Series:
+    def fits(values: pd.Series, starts: pd.Series) -> pd.Series:
         def fit(v: str) -> bool:
             known = ordinary.score(v)
             return any(m.accepts(v) and m.score(v) > known for m in formats.values())
 
-        return pd.Series([[fit(v) for v in vs] for vs in values])
+        def chosen(vs, at) -> list[bool]:
+            """Of overlapping strings only the first, which is the longest, that fits."""
+            marks, reach = [], set()
+            for v, start in zip(vs, at):
+                place = range(start, start + len(v))
+                marks.append(reach.isdisjoint(place) and fit(v))
+                if marks[-1]:
+                    reach.update(place)
+            return marks
+
+        return pd.Series([chosen(vs, at) for vs, at in zip(values, starts)])
 
     kept = F.filter(F.arrays_zip("rest", "fit"), lambda x: x["fit"])
-    return (found.withColumn("fit", fits(F.col("rest.value")))
+    return (found.withColumn("fit", fits(F.col("rest.value"), F.col("rest.start")))
             .select("doc_id", "base", F.transform(kept, lambda x: x["rest"]).alias("inferred")))
 
 
