@@ -1,12 +1,12 @@
 """Personal data: fixed patterns, and identifiers found by the words before them.
 
 The fixed patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers.  These serve as seeds: the two words before a seed form a lexical
-pattern.  Patterns and the numbers they precede make up a graph on which scores
-pass back and forth: a pattern is worth the share of its numbers that are known
-to be personal, a number the best of its patterns.  Numbers that end with a high
-score are reported as well, such as customer numbers in a format no fixed
-pattern covers.  Everything runs as column expressions inside Spark.
+numbers.  These serve as seeds: the two words before a seed, or three where the
+last is a common word, form a lexical pattern.  Patterns and the tokens with digits
+that they precede make up a graph on which scores pass back and forth: a pattern is
+worth the share of its tokens that are known to be personal, a token the best of
+its patterns.  Tokens that end with a high score are reported as well, such as
+customer numbers in a format no fixed pattern covers.  Everything runs as column expressions inside Spark.
 """
 
 from __future__ import annotations
@@ -31,11 +31,14 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: The two last words before a match, whatever punctuation follows them.
-BEFORE = r"(\p{L}+)[^\p{L}]+(\p{L}+)[^\p{L}]*$"
+#: Whole tokens that hold a digit, with their inner punctuation, and groups of digits that follow after a blank.
+TOKEN = (r"(?<![\p{L}0-9])(?<![\p{L}0-9][./_-])(?=\p{L}*+(?:[./_-]\p{L}++)*+[./_-]?[0-9])[\p{L}0-9]++(?:[./_-][\p{L}0-9]++)*+"
+         r"(?:(?<=[0-9])\x20[0-9]++(?:[./_-][0-9]++)*+(?!\p{L}))*+")
+#: The last words before a match, up to three, whatever punctuation follows them.
+BEFORE = r"(?:(?:(\p{L}+)[^\p{L}]+)?(\p{L}+)[^\p{L}]+)?(\p{L}+)[^\p{L}]*$"
 BEFORE_CHARS = 60
-#: Digits that a number needs to be a candidate.
-LEAST_DIGITS = 6
+#: Letters and digits that a token needs to be a candidate: shorter ones mean different things in different texts.
+LEAST_SIZE = 6
 #: Different seeds that must support a pattern, the score that accepts, and the rounds of scoring.
 LEAST_SEEDS = 5
 ACCEPT = 0.8
@@ -49,6 +52,8 @@ def _digits(match: Column) -> Column:
 def is_valid(kind: str, match: Column) -> Column:
     """Whether a match of the kind's pattern is personal data."""
     size = F.length(_digits(match))
+    if kind == DISCOVERED:
+        return F.lit(False)
     if kind == "ip":
         return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
     if kind == "card":
@@ -58,7 +63,7 @@ def is_valid(kind: str, match: Column) -> Column:
 
 def _matches(texts: DataFrame, kind: str) -> DataFrame:
     """Every match of one pattern with its place, and the text just before it."""
-    pattern = PATTERNS[kind]
+    pattern = TOKEN if kind == DISCOVERED else PATTERNS[kind]
     parts = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"))
     along = Window.partitionBy("doc_id", "text_hash").orderBy("number")
     return (texts.where(F.col("text").rlike(pattern))
@@ -78,10 +83,9 @@ def _hashed(docs: DataFrame) -> DataFrame:
 
 def _discovered(found: DataFrame) -> DataFrame:
     """Values of candidates that the contexts of known personal data lead to."""
-    words = F.array(F.regexp_extract(F.lower("before"), BEFORE, 1), F.regexp_extract(F.lower("before"), BEFORE, 2))
-    edges = materialize(found.select(F.array_join(words, " ").alias("pattern"), words[1].alias("word"), "value", "valid")
-                        .where((F.col("word") != "") & ~F.col("word").isin(*sorted(ANCHORS)))
-                        .select("pattern", "value", "valid").distinct(), "contexts")
+    first, second, last = (F.regexp_extract(F.lower("before"), BEFORE, i) for i in (1, 2, 3))
+    pattern = F.concat_ws(" ", F.when(last.isin(*sorted(ANCHORS)), first), second, last)
+    edges = materialize(found.where(last != "").select(pattern.alias("pattern"), "value", "valid").distinct(), "contexts")
     known = F.col("valid").cast("double")
     scored = edges.withColumn("score", known)
     for _ in range(ROUNDS):
@@ -102,8 +106,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     an empty table gives no rows.
     """
     texts = _hashed(docs)
-    found = reduce(DataFrame.unionByName, [_matches(texts, kind) for kind in KINDS])
-    found = found.where(F.col("valid") | ((F.col("kind") == "card") & (F.length(_digits(F.col("value"))) >= LEAST_DIGITS)))
+    found = reduce(DataFrame.unionByName, [_matches(texts, kind) for kind in (*KINDS, DISCOVERED)])
+    size = F.length(F.regexp_replace("value", r"[^\p{L}0-9]", ""))
+    found = found.where(F.col("valid") | ((F.col("kind") == DISCOVERED) & (size >= LEAST_SIZE)))
     along = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("valid"), "kind")
     reach = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
     free = (F.coalesce(reach, F.lit(0)) <= F.col("start")) & (F.coalesce(F.lead("start").over(along), F.col("stop")) >= F.col("stop"))
@@ -113,9 +118,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found.where("valid").select(columns).unionByName(more.select(columns))
 
 
-def _mask(kind: str) -> Callable[[Column, Column], Column]:
+def _mask(kind: str, personal: Callable[[Column], Column]) -> Callable[[Column, Column], Column]:
     """Joins the text before a match with the match, or with its kind if that is personal data."""
-    return lambda gap, match: F.concat(gap, F.when(match.isNull(), "").when(is_valid(kind, match), f"<{kind}>").otherwise(match))
+    return lambda gap, match: F.concat(gap, F.when(match.isNull(), "").when(personal(match), f"<{kind}>").otherwise(match))
+
+
+def _replaced(docs: DataFrame, pattern: str, mask: Callable[[Column, Column], Column]) -> DataFrame:
+    parts = F.zip_with(F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), mask)
+    return docs.withColumn("text", F.when(F.col("text").rlike(pattern), F.array_join(parts, "")).otherwise(F.col("text")))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -127,18 +137,14 @@ def redact(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).where(F.col("kind") == DISCOVERED)
     names = [free_name(docs, "found_id"), free_name(docs, "found_hash"), free_name(docs, "found_values")]
     listed = materialize(found.groupBy("doc_id", "text_hash").agg(F.collect_set("value").alias("values")).toDF(*names), "identifiers")
-    text = F.col("text")
-    if not listed.isEmpty():
+    some = not listed.isEmpty()
+    if some:
         same = F.col("doc_id").eqNullSafe(F.col(names[0])) & (F.xxhash64("text") == F.col(names[1]))
         docs = docs.join(listed, same, "left")
-        longest_first = F.reverse(F.array_sort(F.transform(names[2], lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-        text = F.when(F.col(names[2]).isNull(), text).otherwise(
-            F.aggregate(longest_first, text, lambda t, v: F.replace(t, v["v"], F.lit(f"<{DISCOVERED}>"))))
-        docs = docs.withColumn("text", text).drop(*names)
     for kind in KINDS:
-        pattern = PATTERNS[kind]
-        parts = F.zip_with(F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), _mask(kind))
-        docs = docs.withColumn("text", F.when(F.col("text").rlike(pattern), F.array_join(parts, "")).otherwise(F.col("text")))
+        docs = _replaced(docs, PATTERNS[kind], _mask(kind, lambda match, kind=kind: is_valid(kind, match)))
+    if some:
+        docs = _replaced(docs, TOKEN, _mask(DISCOVERED, lambda match: F.array_contains(names[2], match))).drop(*names)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
