@@ -31,17 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.tables import read_table
+from kerbside.llm.words import SETTLED, find_words
 from kerbside.session import ship_package
 
-#: How byte-level vocabularies split a text into words before merging.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Texts between spaces, and words within such as hold several, whose ids a Python worker keeps; twice as many at most.
 KEPT_CHUNKS = 350_000
 KEPT_WORDS = 50_000
 #: The longest text that is kept.
 KEPT_LENGTH = 64
-#: Below this character, letters are the same in every version of Unicode.
-SETTLED = "\u0250"
 #: Unfolded arcs kept per Python worker.
 CACHED_ARCS = 500_000
 NEVER = 1 << 60
@@ -172,7 +169,7 @@ class Automaton:
     def encode_plain(self, text: str) -> bytes:
         """Packed ids of a text in which no special token is looked for."""
         words = self.words
-        return b"".join([words[w] for w in WORDS.findall(text)])
+        return b"".join([words[w] for w in find_words(text)])
 
     def decode(self, ids: bytes) -> str:
         """The text whose ids these are; bytes that are no valid UTF-8 become replacement characters."""

@@ -13,13 +13,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.byte_pairs import WORDS, TextEncoder, default_vocabulary, read_tokens, share_vocabulary
+from kerbside.llm.byte_pairs import TextEncoder, default_vocabulary, read_tokens, share_vocabulary
 from kerbside.llm.tables import read_table
+from kerbside.llm.words import find_words, word_encoder
 
 WINDOW = 1024
 #: Id that ends every document.
@@ -84,10 +84,10 @@ def best_fit_decreasing(lengths: list[int], window: int = WINDOW) -> list[tuple[
 def _encoder(vocabulary_json: str) -> TextEncoder:
     """The vocabulary's compiled encoder; byte-level ids are ranks from 0 on."""
     vocabulary, _, special = read_tokens(vocabulary_json)
-    coding = tiktoken.Encoding("corpus", pat_str=WORDS.pattern, mergeable_ranks=vocabulary, special_tokens={})
+    word_ids = word_encoder(vocabulary)
 
     def encode(text: str) -> bytes:
-        ids = coding.encode_ordinary(text)
+        ids = [i for word in find_words(text) for i in word_ids(word)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     return TextEncoder(encode, special)
