@@ -40,9 +40,9 @@ REC = "recording_id"
 # Links
 # --------------------------------------------------------------------------
 
-def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG,
-                 segments: str | None = None) -> DataFrame:
-    """For each source point, the nearest target of the next frame.
+def pairs_in_reach(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG,
+                   segments: str | None = None) -> DataFrame:
+    """Every source point with each target of the next frame inside the link radius.
 
     ``src``: recording, ``src_frame``, ``src_idx``, ``sx``, ``sy``;
     ``dst``: recording, ``frame``, ``next_det_idx``, ``tx``, ``ty``.
@@ -50,10 +50,10 @@ def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CO
     only the cells its radius square overlaps (one to four, about two on
     average), so candidate pairs
     stay local even in a crowded frame and the join never enumerates all
-    pairs of two frames.  Only pairs strictly inside the radius count, and
-    ties go to the smaller ``det_idx``.  With ``segments`` set to ``"same"``
-    or ``"other"`` (both sides then carry ``segment_name``), only targets of
-    the source's own segment, or only of other segments, are candidates.
+    pairs of two frames.  Only pairs strictly inside the radius count.  With
+    ``segments`` set to ``"same"`` or ``"other"`` (both sides then carry
+    ``segment_name``), only targets of the source's own segment, or only of
+    other segments, are candidates.
     """
     r = cfg.link_radius_px
     cell = 4 * r
@@ -78,8 +78,17 @@ def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CO
         pairs = pairs.filter(F.col("src_seg") != F.col("dst_seg"))
     dx = F.col("tx") - F.col("sx")
     dy = F.col("ty") - F.col("sy")
-    pairs = (pairs.select(REC, "src_frame", "src_idx", "next_det_idx", (dx * dx + dy * dy).alias("dist2"))
-             .filter(F.col("dist2") < r * r))
+    return (pairs.select(REC, "src_frame", "src_idx", "next_det_idx", (dx * dx + dy * dy).alias("dist2"))
+            .filter(F.col("dist2") < r * r))
+
+
+def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG,
+                 segments: str | None = None) -> DataFrame:
+    """For each source point, the nearest target of the next frame, ties to the smaller ``det_idx``.
+
+    See ``pairs_in_reach`` for the columns and for ``segments``.
+    """
+    pairs = pairs_in_reach(src, dst, cfg, segments)
     # (dist2, det_idx) packed into one long keeps the minimum a hash
     # aggregate; det_idx is a non-negative int, so it fits the low 32 bits.
     packed = F.col("dist2").cast("long") * F.lit(1 << 32) + F.col("next_det_idx").cast("long")
@@ -89,6 +98,15 @@ def nearest_next(src: DataFrame, dst: DataFrame, cfg: TrafficConfig = DEFAULT_CO
                        F.shiftright(F.col("b"), 32).cast("int").alias("dist2"))
 
 
+def both_ends(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Points as sources and as targets of links."""
+    src = points.select(REC, "segment_name", F.col("frame").alias("src_frame"),
+                        F.col("det_idx").alias("src_idx"), F.col("cx").alias("sx"), F.col("cy").alias("sy"))
+    dst = points.select(REC, "segment_name", "frame", F.col("det_idx").alias("next_det_idx"),
+                        F.col("cx").alias("tx"), F.col("cy").alias("ty"))
+    return src, dst
+
+
 def link_points(points: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG,
                 within_segments: bool = False) -> DataFrame:
     """Link each point to the nearest point of the next frame of its recording.
@@ -97,11 +115,7 @@ def link_points(points: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG,
     segment can be tracked on its own and joined to its neighbours later
     through ``boundary_links``.
     """
-    src = points.select(REC, "segment_name", F.col("frame").alias("src_frame"),
-                        F.col("det_idx").alias("src_idx"), F.col("cx").alias("sx"), F.col("cy").alias("sy"))
-    dst = points.select(REC, "segment_name", "frame", F.col("det_idx").alias("next_det_idx"),
-                        F.col("cx").alias("tx"), F.col("cy").alias("ty"))
-    return (nearest_next(src, dst, cfg, segments="same" if within_segments else None)
+    return (nearest_next(*both_ends(points), cfg, segments="same" if within_segments else None)
             .select(REC, F.col("src_frame").alias("frame"), F.col("src_idx").alias("det_idx"),
                     "next_det_idx", "dist2"))
 

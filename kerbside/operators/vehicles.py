@@ -7,16 +7,19 @@ every track to the last point of its vehicle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
+from kerbside.functions import timeparts as tp
 from kerbside.operators.tracking import REC
 from kerbside.session import materialize
 
 #: Frames in which a vehicle may be missed before its next track begins.
 MISSED_FRAMES = 5
 END = [REC, "tail_frame", "tail_idx"]
+#: Frames over which one task keeps a running count.
+SWEEP_FRAMES = 3000
 
 
 def continuations(tracks: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -53,10 +56,15 @@ def final_ends(steps: DataFrame) -> DataFrame:
             return steps
 
 
+def with_last_point(tracks: DataFrame, cfg: TrafficConfig) -> DataFrame:
+    """Tracks with the last point (``last_frame``, ``last_idx``) of their vehicle."""
+    return (tracks.join(final_ends(continuations(tracks, cfg)), END, "left")
+            .withColumns({"last_frame": F.coalesce("to_frame", "tail_frame"), "last_idx": F.coalesce("to_idx", "tail_idx")}))
+
+
 def distinct_vehicles(tracks: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per vehicle with a passage: its first birth, direction, and numbers of tracks and passages."""
-    placed = (tracks.join(final_ends(continuations(tracks, cfg)), END, "left")
-              .withColumns({"last_frame": F.coalesce("to_frame", "tail_frame"), "last_idx": F.coalesce("to_idx", "tail_idx")}))
+    placed = with_last_point(tracks, cfg)
     # the track that holds the last point itself knows where it lies
     last_cy = F.max(F.when(F.col("to_frame").isNull(), F.col("tail_cy"))).alias("last_cy")
     first = F.min(F.struct("birth_frame", "birth_idx", "head_cy")).alias("first")
@@ -67,3 +75,41 @@ def distinct_vehicles(tracks: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) ->
             .select(REC, "first.birth_frame", "first.birth_idx",
                     F.when(F.col("first.head_cy") < F.col("last_cy"), "inbound").otherwise("outbound").alias("direction"),
                     "tracks", "passages"))
+
+
+def running_counts(spans: DataFrame) -> DataFrame:
+    """How many spans (``first``, ``last``, both included) of a recording cover each frame.
+
+    Returns stretches: the ``frame`` at which the number changes to ``vehicles`` and
+    the ``frames`` for which it stays.  Changes are added up within blocks of
+    frames, and each block starts from the total of the blocks before it, so a
+    recording may run for any length.
+    """
+    edges = F.explode(F.array(F.struct(F.col("first").alias("frame"), F.lit(1).alias("change")), F.struct((F.col("last") + 1).alias("frame"), F.lit(-1).alias("change"))))
+    changes = (spans.select(REC, edges.alias("e")).groupBy(REC, F.col("e.frame").alias("frame")).agg(F.sum("e.change").alias("change"))
+               .withColumn("block", F.floor(F.col("frame") / SWEEP_FRAMES)))
+    blocks = changes.groupBy(REC, "block").agg(F.sum("change").alias("total"), F.min("frame").alias("begins"))
+    of_recording = Window.partitionBy(REC).orderBy("block")
+    carried = blocks.select(REC, "block", F.coalesce(F.sum("total").over(of_recording.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+                            F.lead("begins").over(of_recording).alias("next_begins"))
+    of_block = Window.partitionBy(REC, "block").orderBy("frame")
+    return (changes.withColumn("inside", F.sum("change").over(of_block)).withColumn("next", F.lead("frame").over(of_block))
+            .join(carried, [REC, "block"])
+            .select(REC, "frame", (F.col("before") + F.col("inside")).alias("vehicles"),
+                    (F.coalesce("next", "next_begins") - F.col("frame")).alias("frames")))
+
+
+def vehicles_in_view(tracks: DataFrame, videos: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The most vehicles in view at once in each recording, the first frame with so many, and how many frames have them.
+
+    A vehicle is in view from its first birth to its last point, missed frames
+    included, if at least one of its tracks is long enough to be measured.
+    """
+    spans = (with_last_point(tracks, cfg).groupBy(REC, "last_frame", "last_idx")
+             .agg(F.min("birth_frame").alias("first"), F.max("n_points").alias("longest"))
+             .where(F.col("longest") > cfg.min_track_points).select(REC, "first", F.col("last_frame").alias("last")))
+    levels = running_counts(spans).groupBy(REC, "vehicles").agg(F.min("frame").alias("peak_frame"), F.sum("frames").alias("peak_frames"))
+    peak = levels.groupBy(REC).agg(F.max(F.struct("vehicles", "peak_frame", "peak_frames")).alias("peak")).select(REC, "peak.*")
+    seconds = F.floor(F.col("peak_frame") / cfg.fps)
+    return (peak.join(videos.select(REC, "recording_start"), REC, "left")
+            .select(REC, "vehicles", "peak_frame", "peak_frames", tp.ntz_plus_seconds(F.col("recording_start"), seconds).alias("peak_time")))

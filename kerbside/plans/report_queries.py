@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
+from kerbside.operators import headways, levels
 from kerbside.operators import periods as P
 from kerbside.operators import reports as R
 from kerbside.session import fresh_location
@@ -111,3 +112,13 @@ def write_passages(spark: SparkSession, base_dir: str, store: str | None = None)
     store = store or fresh_location(spark, "passages")
     stores.append_new_rows(rows, store, ["id"])
     return spark.read.parquet(store).select(*rows.columns, "date")
+
+
+def vehicle_headways(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds between each vehicle and the one before it in the same direction."""
+    return headways.vehicle_headways(read_passage_log(spark, base_dir))
+
+
+def traffic_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of dates between lasting changes of a direction's daily traffic."""
+    return levels.traffic_level_shifts(read_passage_log(spark, base_dir))

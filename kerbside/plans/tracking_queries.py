@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
+from kerbside.operators import assignment, encounters, smoothing
 from kerbside.operators import detections as det
 from kerbside.operators import measure as ms
 from kerbside.operators import vehicles as vh
@@ -140,3 +141,25 @@ def per_segment_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vehicles with a passage, each counted once however many tracks it left."""
     return vh.distinct_vehicles(_pipeline(spark, base_dir).tracks)
+
+
+def vehicles_in_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most crowded moment of every recording."""
+    p = _pipeline(spark, base_dir)
+    return vh.vehicles_in_view(p.tracks, p.videos)
+
+
+def one_to_one_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links between adjacent frames that never let two tracks merge."""
+    return assignment.one_to_one_links(_pipeline(spark, base_dir).points)
+
+
+def close_encounters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of tracks that stay within the link radius of each other for several frames."""
+    return encounters.close_encounters(_pipeline(spark, base_dir).assembled())
+
+
+def smoothed_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position and speed along every long closed track without the jitter of the boxes."""
+    p = _pipeline(spark, base_dir)
+    return smoothing.smoothed_speeds(p.assembled(), p.tracks)

@@ -85,17 +85,32 @@ def test_suppression_against_brute_force(spark):
     assert got == sorted(expected)
 
 
-def test_detector_runs_per_frame(spark):
-    img = np.zeros((20, 20, 3), dtype=np.uint8)
-    img[5:10, 5:12] = 200  # a bright block made up for the test
-    df = frame_rows(spark, [(1, "s", 1, 20, 20, img.tobytes()), (1, "s", 2, 0, 0, b"")])
-    (box,) = fr.blob_detector()([img])
-    assert [b[2:] for b in box] == [(5, 5, 7, 5)]
-    # the job makes frames grey and blurs them before the detector sees them
-    kernel = fr.gaussian_kernel(15, 2.6)
-    (blurred,) = fr.blob_detector()([fr.grey_blur(img, kernel)])
-    got = fr.detect_objects(df, fr.blob_detector).collect()
-    assert [(r["x"], r["y"], r["w"], r["h"], r["frame_no"]) for r in got] == [(*b[2:], 1) for b in blurred]
+def test_boxes_of_the_square_lie_on_the_frame(spark):
+    """A stand-in model, made up for the test, that knows only the 608 x 608 input and always sees the same two objects."""
+    def make():
+        def detect(pictures):
+            assert pictures.shape[1:] == (608, 608) and pictures.dtype == np.float32 and len(pictures) <= 2
+            assert 0 <= pictures.min() and pictures.max() <= 1
+            return [[(2, 0.9, 152, 304, 304, 152), (7, 0.8, 0, 0, 1, 1), (2, 0.4, 0, 0, 608, 608)] for _ in pictures]
+        return detect
+
+    sizes = [(1, 20, 40), (2, 36, 64), (3, 0, 0), (4, 16, 32), (5, 720, 1280)]
+    df = frame_rows(spark, [(1, "s", i, h, w, bytes([9]) * (h * w * 3)) for i, h, w in sizes])
+    got = sorted((r["frame_seq"], r["frame_no"], r["det_idx"], r["x"], r["y"], r["w"], r["h"])
+                 for r in fr.detect_objects(df.coalesce(1), make, batch_size=2).select("*", "frame_seq").collect())
+    frames = [(1, 1, 20, 40), (2, 2, 36, 64), (4, 3, 16, 32), (5, 4, 720, 1280)]
+    want = [box for seq, no, h, w in frames for box in ((seq, no, 0, w // 4, h // 2, w // 2, h // 4), (seq, no, 1, 0, 0, max(1, round(w / 608)), max(1, round(h / 608))))]
+    assert got == sorted(want)
+
+
+def test_blobs_are_found_where_they_are(spark):
+    img = np.zeros((60, 80, 3), dtype=np.uint8)
+    img[20:40, 30:60] = 200  # a bright block made up for the test
+    df = frame_rows(spark, [(1, "s", 1, 60, 80, img.tobytes()), (1, "s", 2, 0, 0, b"")])
+    (box,) = fr.detect_objects(df, fr.blob_detector).collect()
+    # the blur widens the block by a few pixels
+    assert all(abs(a - b) <= 6 for a, b in zip((box["x"], box["y"], box["w"], box["h"]), (30, 20, 30, 20)))
+    assert box["frame_no"] == 1 and box["class_id"] == 2
 
 
 def test_pixels_are_not_shuffled(spark):

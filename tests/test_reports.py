@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
+from kerbside.operators import headways as H
 from kerbside.operators import periods as P
 from kerbside.operators import reports as R
 from kerbside.sources.tables import read_passage_log
@@ -25,6 +26,7 @@ PAIRS = [
     (R.traffic_by_hour_and_type, R.TRAFFIC_BY_HOUR_AND_TYPE_SQL),
     (P.busiest_hour_per_date, P.BUSIEST_HOUR_PER_DATE_SQL),
     (P.slow_traffic_periods, P.SLOW_TRAFFIC_PERIODS_SQL),
+    (H.vehicle_headways, H.VEHICLE_HEADWAYS_SQL),
 ]
 
 

@@ -1,15 +1,19 @@
 """Vehicles counted once, against a walk from end to end."""
 
+import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pytest
 
 from conftest import data_dir
-from kerbside.operators.vehicles import distinct_vehicles
+from kerbside.operators.vehicles import distinct_vehicles, running_counts, vehicles_in_view
 from kerbside.plans.pipeline import TrackingPipeline
 
 
-def walked(tracks):
+def grouped(tracks):
+    """Each track with the last point of its vehicle, by that point."""
     births = {}
     for t in tracks:
         births.setdefault((t.recording_id, t.birth_frame), []).append(t)
@@ -28,7 +32,11 @@ def walked(tracks):
         while (after := following(last)) is not None:
             last = after
         vehicles.setdefault((t.recording_id, last.tail_frame, last.tail_idx), []).append((t, last.tail_cy))
-    for (recording, _, _), members in vehicles.items():
+    return vehicles
+
+
+def walked(tracks):
+    for (recording, _, _), members in grouped(tracks).items():
         passages = sum(t.closed and t.drop_reason is None for t, _ in members)
         first, last_cy = min(members, key=lambda m: (m[0].birth_frame, m[0].birth_idx))
         if passages:
@@ -42,3 +50,33 @@ def test_vehicles_equal_a_walk(spark, name):
     tracks = TrackingPipeline.from_dir(spark, data_dir(name)).tracks
     want = sorted(walked(tracks.collect()))
     assert sorted(map(tuple, distinct_vehicles(tracks).collect())) == want and want
+
+
+def peaks(spans):
+    """Most spans over one frame, the first such frame and their number, by recording, counted frame by frame."""
+    counts = {}
+    for recording, first, last in spans:
+        counts.setdefault(recording, Counter()).update(range(first, last + 1))
+    return {r: (max(c.values()), min(f for f in c if c[f] == max(c.values())), sum(n == max(c.values()) for n in c.values())) for r, c in counts.items()}
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_vehicles_in_view_equal_a_count_by_frame(spark, name):
+    p = TrackingPipeline.from_dir(spark, data_dir(name))
+    starts = {v.recording_id: v.recording_start for v in p.videos.collect()}
+    spans = [(r, min(t.birth_frame for t, _ in members), last) for (r, last, _), members in grouped(p.tracks.collect()).items()
+             if max(t.n_points for t, _ in members) > 3]
+    want = sorted((r, n, first, frames, starts[r] + dt.timedelta(seconds=first // 25) if starts.get(r) else None) for r, (n, first, frames) in peaks(spans).items())
+    assert sorted(map(tuple, vehicles_in_view(p.tracks, p.videos).collect())) == want and want
+
+
+def test_counts_run_on_across_blocks(spark):
+    """Spans made up for the test: over several blocks of frames, side by side, and one that covers whole blocks."""
+    draw = random.Random(1)
+    spans = [(r, a, a + draw.choice([0, 5, 4000, 9000])) for r in (1, 2) for a in (draw.randrange(1, 12000) for _ in range(40))] + [(3, 1, 2999), (3, 3000, 3001)]
+    rows = running_counts(spark.createDataFrame(spans, "recording_id long, first long, last long")).collect()
+    for recording, (most, first, frames) in peaks(spans).items():
+        mine = [r for r in rows if r.recording_id == recording]
+        assert max(r.vehicles for r in mine) == most
+        assert min(r.frame for r in mine if r.vehicles == most) == first
+        assert sum(r.frames for r in mine if r.vehicles == most) == frames
