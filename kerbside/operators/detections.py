@@ -62,7 +62,7 @@ def suppress_overlaps(detections: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG
 
 def _ratio(t: float) -> tuple:
     from fractions import Fraction
-    f = Fraction(str(t)).limit_denominator(10000)
+    f = Fraction(str(t))
     return f.numerator, f.denominator
 
 
