@@ -32,7 +32,7 @@ el los las una unos del y es con para por su al lo se no
 #: Content words in a chain.
 CHAIN = 2
 #: Chains of any words in a fingerprint: those with the smallest hashes, which in a short text are all.
-WORD_SPOTS = 160
+WORD_SPOTS = 64
 WORD = re.compile(r"\w+")
 SIMILARITY = 0.8
 
