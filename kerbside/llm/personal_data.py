@@ -39,10 +39,10 @@ BEFORE = r"(?:(?:(\p{L}+)[^\p{L}]+)?(\p{L}+)[^\p{L}]+)?(\p{L}+)[^\p{L}]*$"
 BEFORE_CHARS = 60
 #: Letters and digits that a token needs to be a candidate: shorter ones mean different things in different texts.
 LEAST_SIZE = 6
-#: Different seeds that must support a pattern, the score that accepts, and the rounds of scoring.
+#: Different seeds that must support a pattern, the score that accepts, and the steps in which scores are kept.
 LEAST_SEEDS = 5
 ACCEPT = 0.8
-ROUNDS = 3
+STEPS = 1000
 
 
 def _digits(match: Column) -> Column:
@@ -82,17 +82,21 @@ def _hashed(docs: DataFrame) -> DataFrame:
 
 
 def _discovered(found: DataFrame) -> DataFrame:
-    """Values of candidates that the contexts of known personal data lead to."""
+    """Values of candidates that the contexts of known personal data lead to.
+
+    Scores only rise, and in steps, so the rounds end when none rises any more.
+    """
     first, second, last = (F.regexp_extract(F.lower("before"), BEFORE, i) for i in (1, 2, 3))
     pattern = F.concat_ws(" ", F.when(last.isin(*sorted(ANCHORS)), first), second, last)
     edges = materialize(found.where(last != "").select(pattern.alias("pattern"), "value", "valid").distinct(), "contexts")
     known = F.col("valid").cast("double")
-    scored = edges.withColumn("score", known)
-    for _ in range(ROUNDS):
+    scored, before, after = edges.withColumn("score", known), None, (0, 0)
+    while after != before:
         patterns = (scored.groupBy("pattern").agg(F.avg("score").alias("worth"), F.sum("score").alias("support"))
                     .where(F.col("support") >= LEAST_SEEDS).select("pattern", "worth"))
-        values = edges.where("not valid").join(patterns, "pattern").groupBy("value").agg(F.max("worth").alias("best"))
-        accepted = values.where(F.col("best") >= ACCEPT)
+        values = edges.where("not valid").join(patterns, "pattern").groupBy("value").agg((F.floor(F.max("worth") * STEPS) / STEPS).alias("best"))
+        accepted = materialize(values.where(F.col("best") >= ACCEPT), "identifiers")
+        before, after = after, tuple(accepted.agg(F.count("*"), F.coalesce(F.sum((F.col("best") * STEPS).cast("long")), F.lit(0))).first())
         scored = edges.join(accepted, "value", "left").withColumn("score", F.greatest(known, F.coalesce("best", F.lit(0.0))))
     return accepted.select("value")
 
