@@ -32,6 +32,8 @@ START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 #: A gzip member ends with its length in four bytes, so below this the last byte is zero.
 MEMBER_BYTES = (1 << 24) - 1
 FEED = 1 << 16
+#: Records in one archive at most, as the reader takes an archive as one row.
+ARCHIVE_RECORDS = 10_000
 PAGE_ID = "urn:page:"
 RECORDS = ("path string, position long, size long, gap string, record_type string, record_id string, target_uri string, "
            "refers_to string, payload_digest string, payload_bytes long, payload binary")
@@ -81,7 +83,8 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = LEAST_SHAR
     rows = rows.withColumn("digest", F.when(long, F.sha1("payload")))
     shared = (rows.where("digest is not null").groupBy("digest")
               .agg(F.count("*").alias("n"), F.max("page_id").alias("stored")).where("n > 1").select("digest", "stored"))
-    rows = rows.join(shared, "digest", "left").select(
+    # short pages join on their own id, which is no digest: with a null they would all meet in one task
+    rows = rows.withColumn("digest", F.coalesce("digest", F.col("page_id").cast("string"))).join(shared, "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored")).alias("refers_to"))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = LEAST_SHAR
             yield pd.DataFrame({"record": pd.Series(records, dtype=object)})
 
     lines = rows.mapInPandas(build, "record binary").select(F.col("record").cast("string").alias("value"))
-    lines.write.option("lineSep", "\0").text(folder)
+    lines.write.option("lineSep", "\0").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder)
 
 
 @dataclass
