@@ -76,11 +76,15 @@ def find_spans(text: str | None) -> tuple[list, list]:
     found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     rest, at, reach = [], 0, 0
     for a, b in runs:
+        free = []  # stretches of the run that no hit covers
         while at < len(found) and found[at][0] < b:
+            free.append((max(a, reach), found[at][0]))
             reach = max(reach, found[at][1])
             at += 1
-        if reach <= a and MIXED.match(text[a:b]):
-            rest += [(c, d, INFERRED, text[c:d]) for c, d in parts_of(text, a, b) if MIXED.match(text[c:d])]
+        free.append((max(a, reach), b))
+        for c, d in free:
+            if d - c >= SHORTEST and MIXED.match(text[c:d]):
+                rest += [(e, f, INFERRED, text[e:f]) for e, f in parts_of(text, c, d) if MIXED.match(text[e:f])]
     return found, rest
 
 
