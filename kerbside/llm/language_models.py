@@ -11,6 +11,7 @@ languages do is rejected.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,8 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Different labelled texts per language that the models are fitted to.
 EXAMPLES = 500
-#: Characters with a symbol of their own; all other letters share the last symbol.
-SYMBOLS = 250
-OTHER = 255
+#: Bits of a character's symbol.
+BITS = 16
 UNKNOWN = "und"
 #: Standard errors by which a text may exceed a language's limit.
 TOLERANCE = 4.0
@@ -38,62 +38,69 @@ STRANGERS = 50
 CHUNK = 1 << 18
 
 
-def symbols_of(text: str, alphabet: np.ndarray) -> np.ndarray:
+@lru_cache(maxsize=1)
+def alphabet() -> np.ndarray:
+    """Symbol of every code point: 0 if it is no letter, else its number.
+
+    Letters beyond the basic plane take turns on the numbers from D800 to F8FF,
+    which no letter has.
+    """
+    codes = np.arange(0x110000)
+    letters = np.fromiter((chr(c).isalpha() for c in range(len(codes))), bool, len(codes))
+    return (np.where(codes < 0x10000, codes, 0xD800 + codes % 0x2100) * letters).astype(np.uint16)
+
+
+def symbols_of(text: str) -> np.ndarray:
     """Symbols of a lower-cased text: 0 for each run of characters that are no letters."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-    found = alphabet[np.minimum(codes, len(alphabet) - 1)]
+    found = alphabet()[np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")]
     kept = np.ones(len(found), bool)
     kept[1:] = (found[1:] != 0) | (found[:-1] != 0)
     return found[kept]
 
 
 def pack(symbols: np.ndarray, order: int) -> np.ndarray:
-    """The sequence of ``order`` symbols that ends at each symbol, one byte each."""
-    wide = np.concatenate((np.zeros(order - 1, np.int64), symbols.astype(np.int64)))
-    packed = np.zeros(len(symbols), np.int64)
+    """The sequence of ``order`` symbols that ends at each symbol, ``BITS`` each."""
+    wide = np.concatenate((np.zeros(order - 1, np.uint64), symbols.astype(np.uint64)))
+    packed = np.zeros(len(symbols), np.uint64)
     for i in range(order):
-        packed = packed << 8 | wide[i:i + len(symbols)]
+        packed = packed << BITS | wide[i:i + len(symbols)]
     return packed
 
 
-def learn_alphabet(texts: list[str]) -> np.ndarray:
-    """Symbol of every code point of the basic plane: the most frequent letters get their own."""
-    codes = np.frombuffer("".join(texts).lower().encode("utf-32-le", "replace"), "<u4")
-    letters = np.array([chr(c).isalpha() for c in range(0x10000)])
-    counts = np.bincount(np.minimum(codes, 0xFFFF), minlength=0x10000) * letters
-    alphabet = np.where(letters, OTHER, 0).astype(np.uint8)
-    frequent = np.argsort(-counts, kind="stable")[:SYMBOLS]
-    frequent = frequent[counts[frequent] > 0]
-    alphabet[frequent] = np.arange(1, len(frequent) + 1)
-    return np.append(alphabet, np.uint8(OTHER))  # code points beyond the plane
+def latest(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` symbols of packed sequences."""
+    return grams & ((1 << BITS * order) - 1)
 
 
 @dataclass
 class KneserNey:
-    """Counts of one language: for each order the sorted sequences, their log probabilities, and the contexts' weights."""
+    """Counts of one language: for each order the sorted sequences, their log probabilities, and the contexts' weights.
+
+    ``unseen`` is the log probability of a symbol about which nothing is known.
+    """
 
+    unseen: float
     grams: list[np.ndarray] = field(default_factory=list)
     chances: list[np.ndarray] = field(default_factory=list)
     contexts: list[np.ndarray] = field(default_factory=list)
     weights: list[np.ndarray] = field(default_factory=list)
 
 
-def fit(symbols: np.ndarray) -> KneserNey:
+def fit(symbols: np.ndarray, unseen: float) -> KneserNey:
     """Interpolated Kneser-Ney: lower orders count the distinct symbols before a sequence, not its uses."""
-    model = KneserNey()
+    model = KneserNey(unseen)
     grams, counts = np.unique(pack(symbols, ORDER), return_counts=True)
     levels = [(grams, counts)]
     for order in range(ORDER - 1, 0, -1):
-        levels.append(np.unique(levels[-1][0] & ((1 << 8 * order) - 1), return_counts=True))
-    lower = None
+        levels.append(np.unique(latest(levels[-1][0], order), return_counts=True))
     for grams, counts in reversed(levels):
-        contexts, at = np.unique(grams >> 8, return_inverse=True)
+        contexts, at = np.unique(grams >> BITS, return_inverse=True)
         total = np.bincount(at, counts)
         weight = DISCOUNT * np.bincount(at) / total
-        below = 1 / 256 if lower is None else np.exp(lookup(model, len(model.grams) - 1, grams & ((1 << 8 * len(model.grams)) - 1)))
-        lower = np.log((counts - DISCOUNT) / total[at] + weight[at] * below)
+        below = np.exp(lookup(model, len(model.grams) - 1, latest(grams, len(model.grams))))
+        chances = np.log((counts - DISCOUNT) / total[at] + weight[at] * below)
         model.grams.append(grams)
-        model.chances.append(lower)
+        model.chances.append(chances)
         model.contexts.append(contexts)
         model.weights.append(np.log(weight))
     return model
@@ -107,20 +114,19 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def lookup(model: KneserNey, level: int, grams: np.ndarray) -> np.ndarray:
     """Log probabilities of sequences of ``level + 1`` symbols, backing off where one is unseen."""
     if level < 0:
-        return np.full(len(grams), -np.log(256))
+        return np.full(len(grams), model.unseen)
     at, known = _find(model.grams[level], grams)
     found = np.where(known, model.chances[level][at], 0.0)
     if not known.all():
         missing = grams[~known]
-        at, seen = _find(model.contexts[level], missing >> 8)
-        found[~known] = np.where(seen, model.weights[level][at], 0.0) + lookup(model, level - 1, missing & ((1 << 8 * level) - 1))
+        at, seen = _find(model.contexts[level], missing >> BITS)
+        found[~known] = np.where(seen, model.weights[level][at], 0.0) + lookup(model, level - 1, latest(missing, level))
     return found
 
 
 @dataclass
 class LanguageModels:
     languages: list[str]
-    alphabet: np.ndarray
     models: list[KneserNey]
     grams: np.ndarray
     chances: np.ndarray
@@ -129,7 +135,7 @@ class LanguageModels:
 
     def entropies(self, text: str) -> tuple[np.ndarray, int]:
         """Cross-entropy per symbol under each language, and the number of symbols."""
-        symbols = symbols_of(text, self.alphabet)
+        symbols = symbols_of(text)
         grams = pack(symbols, ORDER)
         total = np.zeros(len(self.languages))
         for start in range(0, len(grams), CHUNK):
@@ -154,14 +160,16 @@ class LanguageModels:
 def train(examples: dict[str, list[str]]) -> LanguageModels:
     """Fit a model per language to every second text, and calibrate rejection on the others."""
     languages = sorted(k for k, texts in examples.items() if any(any(map(str.isalpha, t)) for t in texts))
-    alphabet = learn_alphabet([t for k in languages for t in examples[k]])
     split = {k: (examples[k][::2], examples[k][1::2] or examples[k]) for k in languages}
-    models = [fit(np.concatenate([symbols_of(t + " ", alphabet) for t in split[k][0]])) for k in languages]
-    grams = np.unique(np.concatenate([m.grams[-1] for m in models])) if models else np.zeros(1, np.int64)
+    symbols = [np.concatenate([symbols_of(t + " ") for t in split[k][0]]) for k in languages]
+    # a letter that no example holds is one more beside those of all languages
+    unseen = -np.log(len(np.unique(np.concatenate(symbols))) + 1) if symbols else 0.0
+    models = [fit(s, unseen) for s in symbols]
+    grams = np.unique(np.concatenate([m.grams[-1] for m in models])) if models else np.zeros(1, np.uint64)
     chances = np.stack([lookup(m, ORDER - 1, grams) for m in models], 1).astype(np.float32) if models else np.zeros((1, 0), np.float32)
-    result = LanguageModels(languages, alphabet, models, grams, chances, *np.zeros((2, len(languages))))
+    result = LanguageModels(languages, models, grams, chances, *np.zeros((2, len(languages))))
     for i, language in enumerate(languages):
-        under = lambda texts: np.concatenate([lookup(models[i], ORDER - 1, pack(symbols_of(t, alphabet), ORDER)) for t in texts if t])
+        under = lambda texts: np.concatenate([lookup(models[i], ORDER - 1, pack(symbols_of(t), ORDER)) for t in texts if t])
         own = under(split[language][1])
         strange = [t for k in languages if k != language for t in split[k][1][:STRANGERS]]
         result.noise[i] = own.std()
