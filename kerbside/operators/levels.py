@@ -50,7 +50,12 @@ def traffic_level_shifts(passages: DataFrame) -> DataFrame:
 
     Dates without a passage between the first and the last count as 0.
     """
-    ship_package(passages.sparkSession)
+    return daily_levels(passages.groupBy("direction", F.to_date("timestamp").alias("date")).agg(F.count(F.lit(1)).alias("vehicles")))
+
+
+def daily_levels(daily: DataFrame) -> DataFrame:
+    """The levels of ``vehicles`` by ``direction`` and ``date``, one row each; missing dates in between count as 0."""
+    ship_package(daily.sparkSession)
 
     def levels(days: pd.DataFrame) -> pd.DataFrame:
         places = np.array([day.toordinal() for day in days["date"]])
@@ -64,5 +69,4 @@ def traffic_level_shifts(passages: DataFrame) -> DataFrame:
         return pd.DataFrame({"direction": days["direction"].iloc[0], "level_start": [date(a) for a in starts], "level_end": [date(b - 1) for b in ends],
                              "dates": np.subtract(ends, starts), "mean_count": means, "change": pd.array([None, *np.diff(means)], "Float64")})
 
-    daily = passages.groupBy("direction", F.to_date("timestamp").alias("date")).agg(F.count(F.lit(1)).alias("vehicles"))
     return daily.groupBy("direction").applyInPandas(levels, LEVELS)

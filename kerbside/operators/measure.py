@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.functions import speed as spd
 from kerbside.functions import timeparts as tp
-from kerbside.operators.tracking import REC, end_closed, rank_in_recording
+from kerbside.operators.tracking import REC, block_offsets, end_closed, rank_from, rank_in_recording
 from kerbside.session import ship_package
 
 TRACK_KEY = [REC, "birth_frame", "birth_idx"]
@@ -40,7 +40,15 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def measure(paths: DataFrame, videos: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
+def segment_recording_starts(paths: DataFrame, videos: DataFrame) -> DataFrame:
+    """The start of the recording for every segment in which paths begin.
+
+    Paths look it up by segment, so those of a long recording spread over many tasks.
+    """
+    return paths.select(REC, "segment_name").distinct().join(videos.select(REC, "recording_start"), REC, "left")
+
+
+def measure(paths: DataFrame, starts: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measures of each path summary, keyed by its head as the birth.
 
     ``timestamp`` is the recording start plus the head segment's offset plus
@@ -50,8 +58,7 @@ def measure(paths: DataFrame, videos: DataFrame, cfg: TrafficConfig = DEFAULT_CO
     """
     offset_s = (F.col("head_frame") - F.col("head_frame_no")) / F.lit(cfg.fps)
     seconds = offset_s.cast("long") + (F.col("head_frame_no") / F.lit(cfg.fps)).cast("long")
-    starts = videos.select(REC, "recording_start")
-    t = (paths.join(starts, REC, "left")
+    t = (paths.join(starts, [REC, "segment_name"], "left")
          .withColumn("timestamp", tp.ntz_plus_seconds(F.col("recording_start"), seconds))
          .withColumnRenamed("head_frame", "birth_frame").withColumnRenamed("head_idx", "birth_idx")
          .withColumn("vehicle_type", spd.vehicle_type(F.col("class_id"), cfg))
@@ -69,7 +76,7 @@ def all_tracks(births: DataFrame, paths: DataFrame, readable: DataFrame, videos:
     key = [REC, "head_frame", "head_idx"]
     full = paths.join(births.select(*key), key, "left_semi")
     ended = end_closed(full, readable, "tail_frame", "tail_seg_last_frame")
-    return measure(ended, videos, cfg)
+    return measure(ended, segment_recording_starts(paths, videos), cfg)
 
 
 def track_summaries(tracks: DataFrame) -> DataFrame:
@@ -179,21 +186,21 @@ def track_ids(births: DataFrame) -> DataFrame:
 def passage_ids(measured: DataFrame, tracks: DataFrame, base: int = 1) -> DataFrame:
     """Stable 64-bit ids: recordings in id order, then birth order within one.
 
-    The rank inside a recording is computed per segment with offsets (see
-    ``rank_in_recording``).  The offsets of whole recordings are running sums
-    within blocks of neighbouring recording ids plus a running sum over blocks.
+    Passages are numbered within each segment, from an offset that counts all
+    earlier segments and recordings.  The offsets of whole recordings are running
+    sums within blocks of neighbouring recording ids plus a running sum over blocks.
     """
     p = measured.select(*TRACK_KEY).join(tracks.select(*TRACK_KEY, F.col("seg_first_frame")), TRACK_KEY)
-    ranked = rank_in_recording(p, "seg_first_frame", ["birth_frame", "birth_idx"], "_rank")
-    per_rec = (ranked.groupBy(REC).agg(F.count(F.lit(1)).alias("_n"))
+    segments = block_offsets(p, "seg_first_frame")
+    per_rec = (segments.groupBy(REC).agg(F.sum("_n").alias("_n"))
                .withColumn("_block", F.floor(F.col(REC) / RECORDINGS_PER_BLOCK)))
     per_block = per_rec.groupBy("_block").agg(F.sum("_n").alias("_n"))
     before = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     block_off = per_block.select("_block", before(Window.orderBy("_block")).alias("_boff"))
     rec_off = (per_rec.withColumn("_in_block", before(Window.partitionBy("_block").orderBy(REC)))
                .join(block_off, "_block").select(REC, (F.col("_boff") + F.col("_in_block")).alias("_roff")))
-    return (ranked.join(rec_off, REC)
-            .select(*TRACK_KEY, (F.lit(base) + F.col("_roff") + F.col("_rank")).cast("long").alias("id")))
+    offsets = segments.join(rec_off, REC).withColumn("_off", F.lit(base) + F.col("_roff") + F.col("_off"))
+    return rank_from(p, offsets, "seg_first_frame", ["birth_frame", "birth_idx"], "id").select(*TRACK_KEY, "id")
 
 
 def speed_alerts(passage_rows: DataFrame, ids: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -240,6 +247,6 @@ def per_segment_passages(fragments: DataFrame, videos: DataFrame, cfg: TrafficCo
     """
     paths = (fragments.filter(F.col("tail_frame") < F.col("seg_last_frame"))
              .withColumn("tail_segment", F.col("segment_name")))
-    m = measure(paths, videos, cfg).filter(F.col("drop_reason").isNull())
+    m = measure(paths, segment_recording_starts(fragments, videos), cfg).filter(F.col("drop_reason").isNull())
     return m.select(REC, "segment_name", "birth_frame", "birth_idx", "vehicle_type", "direction", "speed",
                     "timestamp")

@@ -523,12 +523,21 @@ def rank_in_recording(df: DataFrame, block_col: str, order_cols: list, out: str)
     segment length, and each block adds the total of earlier blocks of its
     recording; that prefix sum runs over one row per block.
     """
+    return rank_from(df, block_offsets(df, block_col), block_col, order_cols, out)
+
+
+def block_offsets(df: DataFrame, block_col: str) -> DataFrame:
+    """For each block its rows (``_n``) and those of the recording's earlier blocks (``_off``)."""
     counts = df.groupBy(REC, block_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(REC).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(REC, block_col, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    return counts.select(REC, block_col, "_n", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+
+
+def rank_from(df: DataFrame, offsets: DataFrame, block_col: str, order_cols: list, out: str) -> DataFrame:
+    """Number the rows of each block by ``order_cols``, from the block's ``_off`` on."""
     local = F.row_number().over(Window.partitionBy(REC, block_col).orderBy(*order_cols))
     return (df.withColumn("_local", local)
-            .join(offsets, [REC, block_col])
+            .join(offsets.select(REC, block_col, "_off"), [REC, block_col])
             .withColumn(out, (F.col("_off") + F.col("_local") - 1).cast("long"))
             .drop("_local", "_off"))
 

@@ -23,7 +23,7 @@ SWEEP_FRAMES = 3000
 
 
 def continuations(tracks: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> DataFrame:
-    """For each end of a track that goes on, the end (``to_frame``, ``to_idx``) of the track it goes on with.
+    """For each end of a track that goes on, the birth (``next_frame``, ``next_idx``) and the end (``to_frame``, ``to_idx``) of the track it goes on with.
 
     Of the births inside the link radius the first frame decides, then the
     distance, then the smaller index.  Ends and births meet in square cells.
@@ -41,12 +41,12 @@ def continuations(tracks: DataFrame, cfg: TrafficConfig = DEFAULT_CONFIG) -> Dat
     return (ends.join(births, [REC, "frame", "gx", "gy"]).withColumn("distance", dx * dx + dy * dy)
             .where(F.col("distance") < radius * radius)
             .groupBy(*END).agg(F.min(F.struct("frame", "distance", "birth_idx", "to_frame", "to_idx")).alias("next"))
-            .select(*END, "next.to_frame", "next.to_idx"))
+            .select(*END, F.col("next.frame").alias("next_frame"), F.col("next.birth_idx").alias("next_idx"), "next.to_frame", "next.to_idx"))
 
 
 def final_ends(steps: DataFrame) -> DataFrame:
     """The last end that each end in ``steps`` leads to."""
-    steps = materialize(steps, "steps")
+    steps = materialize(steps.select(*END, "to_frame", "to_idx"), "steps")
     while True:
         further = steps.select(REC, F.col("tail_frame").alias("to_frame"), F.col("tail_idx").alias("to_idx"),
                                F.col("to_frame").alias("far_frame"), F.col("to_idx").alias("far_idx"))

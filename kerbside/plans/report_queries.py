@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
-from kerbside.operators import headways, levels
+from kerbside.operators import forecast, headways, levels
 from kerbside.operators import periods as P
 from kerbside.operators import reports as R
 from kerbside.session import fresh_location
@@ -122,3 +122,8 @@ def vehicle_headways(spark: SparkSession, base_dir: str) -> DataFrame:
 def traffic_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stretches of dates between lasting changes of a direction's daily traffic."""
     return levels.traffic_level_shifts(read_passage_log(spark, base_dir))
+
+
+def traffic_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles to expect per direction and hour in the week after the stored passages end."""
+    return forecast.traffic_forecast(read_passage_log(spark, base_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
-from kerbside.operators import assignment, encounters, smoothing
+from kerbside.operators import assignment, encounters, smoothing, stops
 from kerbside.operators import detections as det
 from kerbside.operators import measure as ms
 from kerbside.operators import vehicles as vh
@@ -163,3 +163,9 @@ def smoothed_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position and speed along every long closed track without the jitter of the boxes."""
     p = _pipeline(spark, base_dir)
     return smoothing.smoothed_speeds(p.assembled(), p.tracks)
+
+
+def stopped_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles that stand still for ten seconds or more, with the place and time of their longest stand."""
+    p = _pipeline(spark, base_dir)
+    return stops.stopped_vehicles(p.points, p.links, p.fragment_points, p.stitched.paths, p.tracks, p.videos, p.cfg)
