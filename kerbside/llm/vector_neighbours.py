@@ -16,7 +16,6 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,7 @@ PROJECTIONS = 3
 REACH = 64
 #: Candidates that one meeting of neighbours may propose to a vector at once; later rounds bring the rest.
 PROPOSALS = 5
-#: The descent ends when fewer than this share of all list entries change.
+#: The descent ends when no more than this share of the close list entries change.
 SETTLED = 0.002
 #: Vectors compared with all others, the share of their links that must have been found, and the searches until then at most.
 AUDITED = 4096
@@ -75,23 +74,23 @@ def _edges(u, v, cosine) -> pd.DataFrame:
     return pd.DataFrame({"u": u, "v": v, "cosine": cosine})
 
 
-def first_neighbours(nodes: DataFrame, seed: int, size: int) -> DataFrame:
-    """For each vector the nearest of those next to it in one random order, outside its own ``home``.
+def first_neighbours(nodes: DataFrame, seeds: range, size: int) -> DataFrame:
+    """For each vector the nearest of those next to it in one random order per seed, outside its own ``home``.
 
-    The order is by the signs of random projections, then by one more.  There
+    An order is by the signs of random projections, then by one more.  There
     are as many signs as leave about ``REACH`` of the ``size`` vectors with the same
     ones, so close vectors stay close in the order of a large table.
     """
     signs = max(0, math.ceil(math.log2(max(size, 1) / REACH)))
 
     @F.pandas_udf("cell long, place double")
-    def projected(vectors: pd.Series) -> pd.DataFrame:
-        axes: dict[int, np.ndarray] = {}
+    def projected(vectors: pd.Series, seeds: pd.Series) -> pd.DataFrame:
+        axes: dict[tuple[int, int], np.ndarray] = {}
         found = []
-        for v in map(np.frombuffer, vectors):
-            if len(v) not in axes:
-                axes[len(v)] = np.random.default_rng(seed).standard_normal((signs + 1, len(v)))
-            *sides, place = axes[len(v)] @ v
+        for v, seed in zip(map(np.frombuffer, vectors), seeds):
+            if (seed, len(v)) not in axes:
+                axes[seed, len(v)] = np.random.default_rng(seed).standard_normal((signs + 1, len(v)))
+            *sides, place = axes[seed, len(v)] @ v
             found.append((sum(1 << i for i, x in enumerate(sides) if x > 0), place))
         return pd.DataFrame(found, columns=["cell", "place"])
 
@@ -99,7 +98,7 @@ def first_neighbours(nodes: DataFrame, seed: int, size: int) -> DataFrame:
         held = None
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            for _, same in rows.groupby("space", sort=False):
+            for _, same in rows.groupby(["seed", "space"], sort=False):
                 ids, home, m = same["node"].to_numpy(), same["home"].to_numpy(), _stack(same["vector"].tolist())
                 for at in range(0, len(ids), REACH):
                     low, high = max(0, at - REACH), min(len(ids), at + 2 * REACH)
@@ -111,15 +110,17 @@ def first_neighbours(nodes: DataFrame, seed: int, size: int) -> DataFrame:
                     yield _edges(ids[at + a], ids[low + best[a, b]], cosine[a, b])
             held = rows.tail(REACH)
 
-    return (nodes.select("space", "node", "home", "vector", projected("vector").alias("at")).repartitionByRange("space", "at.cell", "at.place")
-            .sortWithinPartitions("space", "at.cell", "at.place").select("space", "node", "home", "vector").mapInPandas(neighbours, EDGES))
+    order, kept = ["seed", "space", "at.cell", "at.place"], ["seed", "space", "node", "home", "vector"]
+    return (nodes.withColumn("seed", F.explode(F.lit(list(seeds)))).select(*kept, projected("vector", "seed").alias("at"))
+            .repartitionByRange(*order).sortWithinPartitions(*order).select(*kept).mapInPandas(neighbours, EDGES))
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
-    """The ``NEIGHBOURS`` best different entries of each list."""
-    best = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
-    return (edges.groupBy("u", "v").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
+    """The ``NEIGHBOURS`` best different entries of each list, and the cosine that a better one has to exceed (``worst``)."""
+    whole = Window.partitionBy("u")
+    return (edges.repartition("u").groupBy("u", "v").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+            .withColumn("rank", F.row_number().over(whole.orderBy(F.desc("cosine"), "v"))).where(F.col("rank") <= NEIGHBOURS)
+            .withColumn("worst", F.when(F.count("*").over(whole) >= NEIGHBOURS, F.min("cosine").over(whole)).otherwise(-1.5)))
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,30 +140,36 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(found) if found else _edges([], [], [])
 
 
-def descend(nodes: DataFrame, edges: DataFrame, links: DataFrame, size: int) -> DataFrame:
+def descend(nodes: DataFrame, edges: DataFrame, links: DataFrame, size: int, least: float) -> DataFrame:
     """Refine neighbour lists through meetings of neighbours until they settle.
 
     Vectors that known ``links`` lead to join the meetings, so that what one
-    vector of a component finds outside reaches the others.  News travels one step
-    a round, so the most rounds follow the logarithm of ``size``, the number of vectors.
+    vector of a component finds outside reaches the others.  What two links in a
+    row join lies within twice the angle of a link, so a list has settled once its
+    entries within that angle have, or once it is full of links: closer ones
+    would only take their place.  News travels one step a round, so the most
+    rounds follow the logarithm of ``size``, the number of vectors.
     """
     lists = materialize(_nearest(edges), "neighbours")
     joined = links.join(nodes.select(F.col("node").alias("u")), "u", "left_semi").select("u", "v", F.lit(False).alias("fresh"))
+    open_ = (F.col("worst") < least) & (F.col("cosine") >= (2 * least ** 2 - 1 if least > 0 else -1))
+    back = Window.partitionBy("v").orderBy(F.desc("cosine"), "u")
     for _ in range(max(6, math.ceil(math.log2(max(size, 1))))):
-        back = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
-        reverse = (lists.select(F.col("v").alias("u"), F.col("u").alias("v"), "cosine", "fresh")
-                   .withColumn("rank", F.row_number().over(back)).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
-        around = (lists.unionByName(reverse).select("u", "v", "fresh").unionByName(joined).groupBy("u", "v").agg(F.max("fresh").alias("fresh"))
-                  .unionByName(lists.groupBy("u").agg(F.max("fresh").alias("fresh")).withColumn("v", F.col("u"))))
-        worst = lists.groupBy("u").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("cosine")).otherwise(-1.5).alias("worst"))
-        guests = (nodes.select(F.col("node").alias("v"), "home", "vector").join(worst.withColumnRenamed("u", "v"), "v", "left")
+        reverse = (lists.select("u", "v", "cosine", "fresh").withColumn("rank", F.row_number().over(back)).where(F.col("rank") <= NEIGHBOURS)
+                   .select(F.col("v").alias("u"), F.col("u").alias("v"), "fresh"))
+        heads = lists.where("rank = 1").select(F.col("u").alias("v"), "worst")
+        around = (lists.select("u", "v", "fresh").unionByName(reverse).unionByName(joined)
+                  .unionByName(heads.select(F.col("v").alias("u"), "v", F.lit(False).alias("fresh")))
+                  .repartition("v").groupBy("u", "v").agg(F.max("fresh").alias("fresh")))
+        guests = (nodes.select(F.col("node").alias("v"), "home", "vector").join(heads, "v", "left")
                   .withColumn("worst", F.coalesce("worst", F.lit(-1.5))))
         met = (around.join(guests, "v").groupBy("u").agg(F.collect_list(F.struct("v", "home", "fresh", "worst", "vector")).alias("g"))
                .where(F.exists("g", lambda x: x["fresh"]))
                .select(F.col("g.v").alias("ids"), F.col("g.home").alias("homes"), F.col("g.fresh").alias("fresh"), F.col("g.worst").alias("worst"), F.col("g.vector").alias("vectors")))
         proposed = met.mapInPandas(_meet, EDGES).withColumn("fresh", F.lit(True))
-        lists = materialize(_nearest(lists.withColumn("fresh", F.lit(False)).unionByName(proposed)), "neighbours")
-        changed, total = lists.agg(F.count_if("fresh"), F.count("*")).first()
+        known = lists.select("u", "v", "cosine", F.lit(False).alias("fresh"))
+        lists = materialize(_nearest(known.unionByName(proposed)), "neighbours")
+        changed, total = lists.where(open_).agg(F.count_if("fresh"), F.count("*")).first()
         if changed <= SETTLED * total:
             break
     return lists
@@ -246,8 +253,8 @@ def link_vectors(vectors: DataFrame, least: float = THRESHOLD) -> DataFrame:
     links = nodes.sparkSession.createDataFrame([], EDGES).select("u", "v")
     seeking, audits = nodes.withColumn("home", F.col("node")), 0
     for search in itertools.count():
-        edges = reduce(DataFrame.unionByName, [first_neighbours(seeking, search * PROJECTIONS + p, size) for p in range(PROJECTIONS)])
-        lists = descend(seeking, edges.withColumn("fresh", F.lit(True)), links, size)
+        edges = first_neighbours(seeking, range(search * PROJECTIONS, (search + 1) * PROJECTIONS), size)
+        lists = descend(seeking, edges.withColumn("fresh", F.lit(True)), links, size, least)
         links = links.unionByName(lists.where(F.col("cosine") >= least).select("u", "v"))
         roots = materialize(connected_components(links), "roots")
         everyone = materialize(nodes.join(roots, "node", "left").withColumn("home", F.coalesce("root", "node")).drop("root"), "homes")
