@@ -169,3 +169,17 @@ def test_expanding_tracks_adds_one_scan_per_round(spark):
         tracks = tracking.expand_tracks(table("class_id int"), stitched, points)
         leaves.append(tracks._jdf.queryExecution().analyzed().collectLeaves().size())
     assert leaves[1] - leaves[0] == leaves[2] - leaves[1] == 2
+
+
+def test_boxes_move_to_their_stretch_once(spark):
+    p = run(spark, track(1, S1, 1, [430, 440, 450, 460]))
+    plan = tracking.segment_fragments(p.boxes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(recording_id") == 1
+
+
+def test_files_with_the_same_frames_are_tracked_together(spark):
+    """Two files of one place in the recording, made up for the test, each with every other frame of a car."""
+    other = seg_name(1, base="copy")
+    rows = [(1, (S1, other)[i % 2], 1 + i, 0, 2, 300, 430 + 10 * i) for i in range(6)]
+    [t] = summaries(run(spark, rows, [(S1, 1, 3000), (other, 1, 3000)]))
+    assert (t["n_points"], t["n_zone"], t["closed"]) == (6, 6, True)
