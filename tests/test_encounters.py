@@ -48,3 +48,8 @@ def test_runs_cross_segments_and_end_where_tracks_merge(spark):
     rows += b.track(1, one, 2997, range(300, 340, 10), x=600, idx=2)
     p = TrackingPipeline(b.detections(spark, rows), b.segments(spark, [(one, 1, 3000), (two, 1, 3000)]), b.videos(spark, [1]))
     assert list(map(tuple, close_encounters(p.assembled()).collect())) == [(1, 2997, 0, 2997, 1, 2997, 7, 1600)]
+
+
+def test_points_of_a_stretch_meet_without_a_join(spark):
+    points = spark.createDataFrame([], "recording_id long, birth_frame long, birth_idx int, frame long, det_idx int, cx int, cy int")
+    assert "Join" not in close_encounters(points)._jdf.queryExecution().executedPlan().toString()
