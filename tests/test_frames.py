@@ -123,3 +123,12 @@ def test_detector_input_is_a_scaled_square(spark):
     flat = np.full((3, 5, 3), 51, dtype=np.uint8)  # smaller than the blur
     (row,) = fr.detector_input(frame_rows(spark, [(1, "s", 1, 3, 5, flat.tobytes()), (1, "s", 2, 0, 0, b"")])).collect()
     assert len(row["values"]) == 608 * 608 and np.allclose(row["values"], 0.2)
+
+
+def test_network_input_has_whole_grey_levels(spark):
+    """A frame of random pixels, made up for the test."""
+    from kerbside.operators.frames import detector_input
+    pixels = np.random.default_rng(3).integers(0, 256, 20 * 30 * 3, dtype=np.uint8).tobytes()
+    frames = spark.createDataFrame([(1, "a", 1, 20, 30, bytearray(pixels))], "recording_id long, segment_name string, frame_seq int, height int, width int, pixels binary")
+    values = np.array(detector_input(frames).first()["values"]) * 255
+    assert len(values) == 608 * 608 and np.abs(values - np.rint(values)).max() < 1e-4
