@@ -1,11 +1,13 @@
 """Standing vehicles against a walk from every point."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
 import builders as b
 from conftest import data_dir
+from kerbside.config import DEFAULT_CONFIG
 from kerbside.operators import stops
 from kerbside.plans.pipeline import TrackingPipeline
 
@@ -52,7 +54,7 @@ def test_stands_equal_a_walk(spark, name):
 
 
 def found(p):
-    return sorted(map(tuple, stops.stopped_vehicles(p.points, p.links, p.fragment_points, p.stitched.paths, p.tracks, p.videos).collect()))
+    return sorted(map(tuple, stops.stopped_vehicles(p.boxes, p.stitched.paths, p.tracks, p.videos, p.cfg).collect()))
 
 
 def test_stands_cross_segments_and_missed_frames(spark):
@@ -67,6 +69,24 @@ def test_stands_cross_segments_and_missed_frames(spark):
     assert found(p) == sorted(walked(p)) == [(1, 2800, 0, 3100, 12.0, 301, 400, at(2800))]
 
 
+def test_stands_through_whole_segments(spark):
+    """Cars made up for the test: one shifts a little in each of five short segments, another leaves its place in the fourth."""
+    cfg = replace(DEFAULT_CONFIG, outer_segment_s=50, inner_segment_s=12)
+    parts = [(b.seg_name(i + 1, 5), frames) for i, frames in enumerate([300, 300, 300, 300, 50])]
+    rows = [(1, name, f, 0, 2, 300 + 5 * i + f // 150, 400 + f % 2) for i, (name, frames) in enumerate(parts) for f in range(1, frames + 1) if f % 70]
+    rows += [(1, name, f, 1, 7, 700, 200 + (f // 5 if i == 3 else 0)) for i, (name, _) in enumerate(parts[:4]) for f in range(1 if i else 250, 301)]
+    p = TrackingPipeline(b.detections(spark, rows), b.segments(spark, [(name, 1, frames) for name, frames in parts]), b.videos(spark, [1]), cfg)
+    stands = found(p)
+    assert stands == sorted(walked(p)) and [s[3] - s[1] > 600 for s in stands] == [True, True]
+
+
+def test_only_few_points_are_kept_of_a_stretch(spark):
+    """Joins between stretches see a few rows for each vehicle, not one for each point."""
+    rows = [(1, b.seg_name(1), f, 0, 2, 300 + f % 3, 400) for f in range(1, 3001)]
+    p = TrackingPipeline(b.detections(spark, rows), b.segments(spark, [(b.seg_name(1), 1, 3000)]), b.videos(spark, [1]))
+    assert stops.stands_by_stretch(p.boxes).count() < 50
+
+
 def test_no_points_no_stands(spark):
     p = TrackingPipeline(b.detections(spark, []), b.segments(spark, [(b.seg_name(1), 1, 3000)]), b.videos(spark, [1]))
     assert found(p) == []
