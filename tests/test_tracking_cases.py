@@ -183,3 +183,15 @@ def test_files_with_the_same_frames_are_tracked_together(spark):
     rows = [(1, (S1, other)[i % 2], 1 + i, 0, 2, 300, 430 + 10 * i) for i in range(6)]
     [t] = summaries(run(spark, rows, [(S1, 1, 3000), (other, 1, 3000)]))
     assert (t["n_points"], t["n_zone"], t["closed"]) == (6, 6, True)
+
+
+def test_boxes_stay_in_place_to_meet_their_segments(spark, capsys):
+    """A catalogue of segments is sent to the boxes even if tables of its size are not broadcast on their own."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run(spark, track(1, S1, 1, [430, 440])).boxes.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
