@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from builders import START, detections, seg_name, segments, track, videos
-from kerbside.operators import tracking
+from kerbside.operators import measure, tracking
 from kerbside.plans.pipeline import TrackingPipeline
 
 S1 = seg_name(1)
@@ -195,3 +195,20 @@ def test_boxes_stay_in_place_to_meet_their_segments(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_paths_stay_in_place_to_meet_their_start_time(spark, capsys, monkeypatch):
+    p = run(spark, track(1, S1, 5, range(400, 500, 9)))
+    fragments = p.fragments
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = measure.per_segment_passages(fragments, p.videos)
+        capsys.readouterr()
+        found.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        few = found.collect()
+        monkeypatch.setattr(measure, "SENT_RECORDINGS", 0)
+        assert len(few) == 1 and few == measure.per_segment_passages(fragments, p.videos).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
