@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.functions import speed as spd
+from kerbside.operators import detections as det
 from kerbside.operators import measure as ms
 from kerbside.operators import reports as R
 from kerbside.operators import segments as sg
@@ -33,7 +34,7 @@ def unplaceable_detections(detections: DataFrame, current_segments: DataFrame) -
     reason = (F.when(F.col("_current").isNull(), F.lit("missing_segment"))
               .when(~F.col("has_position"), F.lit("no_position"))
               .when(F.col("n_frames").isNull(), F.lit("unreadable")))
-    return (detections.join(placed, "segment_name", "left")
+    return (detections.join(det.sent_if_short(placed), "segment_name", "left")
             .withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .drop("_current", "has_position", "n_frames"))
 

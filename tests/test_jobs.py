@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import builders as b
 from conftest import data_dir
 from kerbside.operators import measure as ms
 from kerbside.plans import jobs as J
@@ -83,3 +84,20 @@ def test_speed_report_log_written_in_order(spark):
     lines = [r[0] for r in RQ.report_average_speed_log(spark, base, out=out).collect()]
     written = [r[0] for r in spark.read.text(out).collect()]
     assert written == lines
+
+
+def test_detections_stay_in_place_to_be_checked(spark, capsys):
+    """Also where Spark sends no table by itself."""
+    one, two, three = (b.seg_name(i) for i in (1, 2, 3))
+    found = b.detections(spark, b.track(1, one, 1, [5]) + b.track(1, two, 1, [5]) + b.track(1, three, 1, [5]))
+    current = b.segments(spark, [(one, 1, 3000), (two, 1, None)])
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rejected = J.unplaceable_detections(found, current)
+        capsys.readouterr()
+        rejected.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {(r.segment_name, r.reason) for r in rejected.collect()} == {(two, "unreadable"), (three, "missing_segment")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
