@@ -127,7 +127,7 @@ def merge_reuploaded_segments(detections: DataFrame, segments: DataFrame, videos
     touched = touched.checkpoint(eager=True)
     new_mark = segments.agg(F.max("uploaded_at")).first()[0]
 
-    sub = TrackingPipeline(detections.join(touched, "recording_id", "left_semi"), segments,
+    sub = TrackingPipeline(detections.join(det.sent_if_short(touched), "recording_id", "left_semi"), segments,
                            videos.join(touched, "recording_id", "left_semi"), cfg)
     fresh = sub.passages
     ids = ms.passage_ids(fresh, sub.tracks, base=stores.largest_id(spark, store) + 1)
