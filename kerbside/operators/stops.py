@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbside.config import TrafficConfig, DEFAULT_CONFIG
 from kerbside.functions import timeparts as tp
 from kerbside.operators.tracking import REC, linked_rows, nearest_rows, stretch_start
-from kerbside.operators.vehicles import END, MISSED_FRAMES, continuations, final_ends
+from kerbside.operators.vehicles import END, MISSED_FRAMES, vehicle_ends
 from kerbside.session import materialize, ship_package
 
 #: Pixels by which the centres of a standing vehicle may differ in each direction.
@@ -192,7 +192,7 @@ def stopped_vehicles(points: DataFrame, paths: DataFrame, tracks: DataFrame, vid
     stands = materialize(longest_stands(materialize(stands_by_stretch(points, cfg), "stretches")), "stands")
     # the track on which a stand lies leads to the last point of the vehicle
     on_track = (stands.join(paths.select(*HEAD, "tail_frame", "tail_idx"), HEAD)
-                .join(final_ends(continuations(tracks, cfg)), END, "left"))
+                .join(vehicle_ends(tracks, cfg).select(*END, *TO), END, "left"))
     longest = F.min(F.struct((F.col("frame") - F.col("end_frame")).alias("before"), "frame", "det_idx", "cx", "cy", "end_frame")).alias("stand")
     best = on_track.groupBy(REC, F.coalesce("to_frame", "tail_frame"), F.coalesce("to_idx", "tail_idx")).agg(longest)
     start = F.col("stand.frame")

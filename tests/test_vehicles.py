@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from conftest import data_dir
-from kerbside.operators.vehicles import distinct_vehicles, running_counts, vehicles_in_view
+from kerbside.operators.vehicles import BLOCK_FRAMES, by_block, distinct_vehicles, running_counts, vehicles_in_view
 from kerbside.plans.pipeline import TrackingPipeline
 
 
@@ -52,6 +52,24 @@ def test_vehicles_equal_a_walk(spark, name):
     assert sorted(map(tuple, distinct_vehicles(tracks).collect())) == want and want
 
 
+def test_vehicles_across_blocks_equal_a_walk(spark):
+    """Tracks made up for the test: many end and go on around the borders of blocks, merge, or last for blocks."""
+    draw = random.Random(3)
+    births = [(r, f, i) for r in (1, 2) for f in sorted({draw.choice([1, *(k * BLOCK_FRAMES - 10 for k in (1, 2, 3))]) + draw.randrange(25) for _ in range(60)}) for i in range(2)]
+    tracks = []
+    for r, f, i in births:
+        tail = f + draw.choice([0, 2, 5, BLOCK_FRAMES - 5, 2 * BLOCK_FRAMES])
+        tracks.append((r, f, i, draw.randrange(60), draw.randrange(60), tail, draw.randrange(2), tail % 50, tail % 40, draw.randrange(1, 9), draw.random() < 0.8,
+                       draw.choice([None, "too_short"])))
+    made = spark.createDataFrame(tracks, "recording_id long, birth_frame long, birth_idx int, head_cx int, head_cy int, tail_frame long, tail_idx int, "
+                                         "tail_cx int, tail_cy int, n_points int, closed boolean, drop_reason string")
+    want = sorted(walked(made.collect()))
+    assert sorted(map(tuple, distinct_vehicles(made).collect())) == want and max(w[4] for w in want) > 5
+    # a track moves once, but for those born within a few frames of a border or lasting into another block
+    inside = made.where(f"birth_frame % {BLOCK_FRAMES} > 6 and floor(birth_frame / {BLOCK_FRAMES}) = floor(tail_frame / {BLOCK_FRAMES})")
+    assert by_block(inside).count() == inside.count() > 0
+
+
 def peaks(spans):
     """Most spans over one frame, the first such frame and their number, by recording, counted frame by frame."""
     counts = {}
