@@ -52,7 +52,7 @@ def test_vehicles_equal_a_walk(spark, name):
     assert sorted(map(tuple, distinct_vehicles(tracks).collect())) == want and want
 
 
-def test_vehicles_across_blocks_equal_a_walk(spark):
+def tracks_at_borders(spark):
     """Tracks made up for the test: many end and go on around the borders of blocks, merge, or last for blocks."""
     draw = random.Random(3)
     births = [(r, f, i) for r in (1, 2) for f in sorted({draw.choice([1, *(k * BLOCK_FRAMES - 10 for k in (1, 2, 3))]) + draw.randrange(25) for _ in range(60)}) for i in range(2)]
@@ -61,8 +61,12 @@ def test_vehicles_across_blocks_equal_a_walk(spark):
         tail = f + draw.choice([0, 2, 5, BLOCK_FRAMES - 5, 2 * BLOCK_FRAMES])
         tracks.append((r, f, i, draw.randrange(60), draw.randrange(60), tail, draw.randrange(2), tail % 50, tail % 40, draw.randrange(1, 9), draw.random() < 0.8,
                        draw.choice([None, "too_short"])))
-    made = spark.createDataFrame(tracks, "recording_id long, birth_frame long, birth_idx int, head_cx int, head_cy int, tail_frame long, tail_idx int, "
-                                         "tail_cx int, tail_cy int, n_points int, closed boolean, drop_reason string")
+    return spark.createDataFrame(tracks, "recording_id long, birth_frame long, birth_idx int, head_cx int, head_cy int, tail_frame long, tail_idx int, "
+                                           "tail_cx int, tail_cy int, n_points int, closed boolean, drop_reason string")
+
+
+def test_vehicles_across_blocks_equal_a_walk(spark):
+    made = tracks_at_borders(spark)
     want = sorted(walked(made.collect()))
     assert sorted(map(tuple, distinct_vehicles(made).collect())) == want and max(w[4] for w in want) > 5
     # a track moves once, but for those born within a few frames of a border or lasting into another block
@@ -75,7 +79,7 @@ def peaks(spans):
     counts = {}
     for recording, first, last in spans:
         counts.setdefault(recording, Counter()).update(range(first, last + 1))
-    return {r: (max(c.values()), min(f for f in c if c[f] == max(c.values())), sum(n == max(c.values()) for n in c.values())) for r, c in counts.items()}
+    return {r: (most, min(f for f in c if c[f] == most), sum(n == most for n in c.values())) for r, c in counts.items() for most in [max(c.values())]}
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -88,6 +92,14 @@ def test_vehicles_in_view_equal_a_count_by_frame(spark, name):
     assert sorted(map(tuple, vehicles_in_view(p.tracks, p.videos).collect())) == want and want
 
 
+def test_vehicles_in_view_across_blocks(spark):
+    made = tracks_at_borders(spark)
+    spans = [(r, min(t.birth_frame for t, _ in members), last) for (r, last, _), members in grouped(made.collect()).items() if max(t.n_points for t, _ in members) > 3]
+    videos = spark.createDataFrame([], "recording_id long, recording_start timestamp_ntz")
+    want = sorted((r, n, first, frames, None) for r, (n, first, frames) in peaks(spans).items())
+    assert sorted(map(tuple, vehicles_in_view(made, videos).collect())) == want and len(want) == 2
+
+
 def test_counts_run_on_across_blocks(spark):
     """Spans made up for the test: over several blocks of frames, side by side, and one that covers whole blocks."""
     draw = random.Random(1)
